@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -130,34 +130,49 @@ def calibrate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 REPORT_HEADER = "{:>12} {:>9} {:>9} {:>9} {:>9}".format("", "precision", "recall", "f1-score", "support")
 
 
-def write_classification_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each binary model's test classification report as text (figures rounded
-    half to even to 2 places) and read the figures back."""
-    df = _binary(spark, tables_dir).where(F.col("split") == "test")
-    rep = M.classification_report(df, ["model"], "binary_label", "prediction")
-    out_dir = out_dir or scratch_dir(spark, "classification-report")
+def write_report_text(report: DataFrame, path: str, group: Sequence[str] = ()) -> None:
+    """Write classification-report rows as aligned text (figures rounded half to even
+    to 2 places), one text file per value of ``group``."""
+    group = list(group)
 
     def fig(c):
         return F.when(F.col(c).isNull(), F.lit("")).otherwise(F.format_string("%.2f", F.bround(F.col(c), 2)))
 
     line = F.format_string("%12s %9s %9s %9s %9d", F.col("row_name"), fig("precision"), fig("recall"),
                            fig("f1"), F.col("support"))
-    text = rep.select("model", F.col("_order"), F.col("_code"), line.alias("value"))
-    header = rep.select("model").distinct().select("model", F.lit(-1).alias("_order"),
-                                                   F.lit(None).cast("long").alias("_code"),
-                                                   F.lit(REPORT_HEADER).alias("value"))
-    (text.unionByName(header).repartition("model").sortWithinPartitions("model", "_order", "_code")
-     .select("model", "value").write.mode("overwrite").partitionBy("model").text(out_dir))
-    back = spark.read.text(out_dir).where(~F.col("value").contains("precision"))
+    text = report.select(*group, "_order", "_code", line.alias("value"))
+    header = (report.select(*group).distinct() if group else report.limit(1).select()) \
+        .select(*group, F.lit(-1).alias("_order"), F.lit(None).cast("long").alias("_code"),
+                F.lit(REPORT_HEADER).alias("value"))
+    lines = text.unionByName(header)
+    lines = lines.repartition(*group) if group else lines.coalesce(1)
+    writer = lines.sortWithinPartitions(*group, "_order", "_code").select(*group, "value").write.mode("overwrite")
+    if group:
+        writer = writer.partitionBy(*group)
+    writer.text(path)
+
+
+def read_report_text(spark: SparkSession, path: str) -> DataFrame:
+    """Figures of a written report back as a table (partition columns kept)."""
+    back = spark.read.text(path).where(~F.col("value").contains("precision"))
     pat = r"^\s*(.*?)\s+(\d+\.\d+)?\s+(\d+\.\d+)?\s+(\d+\.\d+)\s+(\d+)\s*$"
     cols = [F.regexp_extract("value", pat, i) for i in range(1, 6)]
+    extra = [c for c in back.columns if c != "value"]
     return back.select(
-        "model", cols[0].alias("row_name"),
+        *extra, cols[0].alias("row_name"),
         F.when(cols[1] != "", cols[1].cast("double")).alias("precision"),
         F.when(cols[2] != "", cols[2].cast("double")).alias("recall"),
         cols[3].cast("double").alias("f1"), cols[4].cast("long").alias("support"))
 
 
+def write_classification_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each binary model's test classification report as text (figures rounded
+    half to even to 2 places) and read the figures back."""
+    df = _binary(spark, tables_dir).where(F.col("split") == "test")
+    rep = M.classification_report(df, ["model"], "binary_label", "prediction")
+    out_dir = out_dir or scratch_dir(spark, "classification-report")
+    write_report_text(rep, out_dir, ["model"])
+    return read_report_text(spark, out_dir).select("model", "row_name", "precision", "recall", "f1", "support")
 
 
 # Reference SQL (DuckDB) stating the results of the fully determined jobs above,
