@@ -120,7 +120,7 @@ def draw_with_replacement(df: DataFrame, by: str, draws: dict, keys: Sequence[st
     wanted = [k for k, v in draws.items() if v > 0]
     if not wanted:
         return df.limit(0).withColumn("draw_no", F.lit(0).cast("long"))
-    src = df.where(F.col(by).isin(*wanted)) if None not in wanted else df
+    src = df.where(F.col(by).isin(*wanted))
     ranked = seeded_rank(src, [by], keys, seed, salt + ":rank")
     sizes = class_sizes(src, by)
     size_map = F.create_map(*[x for k in wanted for x in (F.lit(k).cast(dtype), F.lit(sizes[k]))])
@@ -133,10 +133,10 @@ def draw_with_replacement(df: DataFrame, by: str, draws: dict, keys: Sequence[st
     return join_null_safe(picks, ranked, [by, "_rank"]).drop("_rank")
 
 
-def balance_classes(df: DataFrame, by: str, total: int, key: str, seed: int = SEED) -> DataFrame:
+def balance_classes(df: DataFrame, by: str, total: int, keys: Sequence[str] | str, seed: int = SEED) -> DataFrame:
     """``total // K`` draws per class: distinct rows for classes with at least that
-    many rows, draws with replacement for smaller ones. Adds ``draw_no`` 1..t.
-    """
+    many rows, draws with replacement for smaller ones. Adds ``draw_no`` 1..t."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
     sizes = class_sizes(df, by)
     k = len(sizes)
     t = total // k if k else 0
@@ -147,16 +147,16 @@ def balance_classes(df: DataFrame, by: str, total: int, key: str, seed: int = SE
     if large:
         q = _quota_frame(spark, by, large, _dtype(df, by))
         d = join_null_safe(df, F.broadcast(q), [by])
-        h = seeded_hash(seed, "balance", F.col(key))
-        d = d.withColumn("_h", h)
+        d = d.withColumn("_h", seeded_hash(seed, "balance", *keys))
         ranked = running_index(
-            d, [by], order=[F.col("_h"), F.col(key)], first_key=F.struct("_h", key),
-            bucket=hash_bucket(F.col("_h")), prune=lambda x: x.where(F.col("_boff") < F.col("quota")),
+            d, [by], order=[F.col("_h"), *[F.col(x) for x in keys]],
+            first_key=F.struct("_h", *keys), bucket=hash_bucket(F.col("_h")),
+            prune=lambda x: x.where(F.col("_boff") < F.col("quota")),
         )
         parts.append(ranked.where(F.col("_idx") <= F.col("quota"))
                      .withColumn("draw_no", F.col("_idx").cast("long")).drop("_idx", "_h", "quota"))
     if small:
-        parts.append(draw_with_replacement(df.where(F.col(by).isin(*small.keys())), by, small, [key], seed))
+        parts.append(draw_with_replacement(df.where(F.col(by).isin(*small.keys())), by, small, keys, seed))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

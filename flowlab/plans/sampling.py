@@ -30,7 +30,7 @@ def balance_classes(spark: SparkSession, tables_dir: str, total: int = BALANCE_T
     """``total // K`` draws per class of reduced_multiclass; small classes with replacement."""
     df = read_table(spark, tables_dir, "reduced_multiclass") \
         .select("row_id", F.col("multiclass_label").cast("int").alias("class_id"))
-    out = S.balance_classes(df, "class_id", total, "row_id")
+    out = S.balance_classes(df, "class_id", total, ["row_id"])
     return out.select("class_id", F.col("draw_no").cast("int").alias("draw_no"), "row_id")
 
 
