@@ -169,8 +169,8 @@ class KernelSvmModel:
 
 
 def train_kernel_svm(train: DataFrame, features: Sequence[str], label: str, c: float = 1.0,
-                     n_features: int = 512, calibration: DataFrame | None = None,
-                     seed: int = SEED, max_iter: int = 200) -> KernelSvmModel:
+                     n_features: int = 2048, calibration: DataFrame | None = None,
+                     seed: int = SEED, max_iter: int = 300) -> KernelSvmModel:
     """Fit the approximate Gaussian-kernel SVM (gamma = 1 / (d * pooled variance)).
 
     With ``calibration`` rows, the Platt curve is fitted on their margins; otherwise

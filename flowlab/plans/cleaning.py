@@ -266,3 +266,181 @@ def clean_flows(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     out = good.join(bad, "capture_file", "full").fillna(0, subset=["clean_rows", "bad_rows"])
     return out.select("capture_file", (F.col("clean_rows") + F.col("bad_rows")).alias("rows_in"),
                       "clean_rows", "bad_rows")
+
+
+# Reference SQL (DuckDB) stating the results of the jobs above, over a view named
+# flow_records (class_scores too for the decoder). Tests compare each job with it.
+
+# Columns of flow_records that are not measures.
+_NOT_MEASURES = ("capture_file, flow_id, source_ip, destination_ip, source_port, destination_port, "
+                 "protocol, timestamp, label")
+_IDENTIFIERS = "'flow_id', 'source_ip', 'destination_ip', 'timestamp', 'protocol', 'source_port', 'destination_port'"
+# Blanks stripped from labels: space, tab, line feed, carriage return, form feed, vertical tab.
+_BLANKS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+
+# parsed: measures as doubles (text trimmed and read), label trimmed;
+# finite: non-finite values null; clean: rows with every measure present, label 'nan' when missing.
+_CLEAN_CTE = f"""
+WITH parsed AS (
+  SELECT capture_file, trim(label, {_BLANKS}) AS label,
+         TRY_CAST(trim(CAST(COLUMNS(* EXCLUDE ({_NOT_MEASURES})) AS VARCHAR)) AS DOUBLE)
+  FROM flow_records),
+finite AS (
+  SELECT capture_file, label,
+         CASE WHEN isfinite(COLUMNS(* EXCLUDE (capture_file, label))) THEN COLUMNS(* EXCLUDE (capture_file, label)) END
+  FROM parsed),
+clean AS (
+  SELECT capture_file, coalesce(label, 'nan') AS label, COLUMNS(* EXCLUDE (capture_file, label)) FROM finite
+  WHERE COLUMNS(* EXCLUDE (capture_file, label)) IS NOT NULL),
+measure_order AS (
+  SELECT column_name AS feature, CAST(row_number() OVER (ORDER BY column_index) AS INTEGER) AS position
+  FROM duckdb_columns() WHERE table_name = 'flow_records'
+    AND column_name NOT IN ('capture_file', 'label', {_IDENTIFIERS}))
+"""
+
+NORMALIZE_LABELS_SQL = f"""
+SELECT raw_label, coalesce(trim(raw_label, {_BLANKS}), 'nan') AS label, count(*) AS rows
+FROM (SELECT label AS raw_label FROM flow_records) GROUP BY raw_label
+"""
+
+DROP_IDENTIFIERS_SQL = f"""
+SELECT CAST(column_index AS INTEGER) AS position, column_name, column_name NOT IN ({_IDENTIFIERS}) AS kept
+FROM duckdb_columns() WHERE table_name = 'flow_records'
+"""
+
+COERCE_NUMERIC_SQL = f"""
+WITH raw AS (SELECT CAST(COLUMNS(* EXCLUDE ({_NOT_MEASURES})) AS VARCHAR) FROM flow_records),
+u AS (SELECT * FROM raw UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))))
+SELECT column_name, count(v) AS non_null_in, count(TRY_CAST(trim(v) AS DOUBLE)) AS parsed,
+       count(v) - count(TRY_CAST(trim(v) AS DOUBLE)) AS failed
+FROM u GROUP BY column_name
+"""
+
+NONFINITE_TO_NULL_SQL = f"""
+WITH raw AS (SELECT TRY_CAST(trim(CAST(COLUMNS(* EXCLUDE ({_NOT_MEASURES})) AS VARCHAR)) AS DOUBLE) FROM flow_records),
+u AS (SELECT * FROM raw UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))))
+SELECT column_name,
+       count(*) FILTER (WHERE v = 'inf'::DOUBLE) AS pos_inf,
+       count(*) FILTER (WHERE v = '-inf'::DOUBLE) AS neg_inf,
+       count(*) FILTER (WHERE isnan(v)) AS nan,
+       count(*) FILTER (WHERE v IS NULL OR NOT isfinite(v)) AS nulls_after
+FROM u GROUP BY column_name
+"""
+
+DROP_INCOMPLETE_SQL = _CLEAN_CTE + """
+SELECT (SELECT count(*) FROM flow_records) AS rows_in, (SELECT count(*) FROM clean) AS rows_kept,
+       (SELECT count(*) FROM flow_records) - (SELECT count(*) FROM clean) AS rows_dropped
+"""
+
+FILTER_BY_CLASS_SQL = f"""
+WITH l AS (SELECT coalesce(trim(label, {_BLANKS}), 'nan') AS label FROM flow_records)
+SELECT CASE WHEN label = 'BENIGN' THEN 'benign' ELSE 'attack' END AS selection, count(*) AS rows FROM l GROUP BY 1
+UNION ALL
+SELECT 'class:' || label, count(*) FROM l GROUP BY label
+"""
+
+BINARY_LABEL_SQL = f"""
+SELECT label, CASE WHEN label = 'BENIGN' THEN 0 ELSE 1 END AS exact_label,
+       CASE WHEN lower(label) = 'benign' THEN 0 ELSE 1 END AS lower_label, count(*) AS rows
+FROM (SELECT coalesce(trim(label, {_BLANKS}), 'nan') AS label FROM flow_records) GROUP BY label
+"""
+
+ENCODE_LABELS_SQL = _CLEAN_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS class_id, label, count(*) AS rows
+FROM (SELECT f.label FROM finite f WHERE f.label IS NOT NULL AND COLUMNS(* EXCLUDE (capture_file, label)) IS NOT NULL)
+GROUP BY label
+"""
+
+# The class dictionary: distinct trimmed labels (nulls left out) numbered in code-point order.
+_DICTIONARY_CTE = f"""
+WITH dict AS (
+  SELECT CAST(row_number() OVER (ORDER BY class_name) - 1 AS INTEGER) AS class_id, class_name
+  FROM (SELECT DISTINCT trim(label, {_BLANKS}) AS class_name FROM flow_records WHERE label IS NOT NULL))
+"""
+
+CLASS_MAPPING_SQL = _DICTIONARY_CTE + "SELECT class_id, class_name FROM dict"
+
+DECODE_LABELS_SQL = _DICTIONARY_CTE + """
+SELECT s.model, s.prediction, d.class_name, s.rows
+FROM (SELECT model, prediction, count(*) AS rows FROM class_scores GROUP BY model, prediction) s
+LEFT JOIN dict d ON d.class_id = s.prediction
+"""
+
+SELECT_NUMERIC_COLUMNS_SQL = """
+WITH raw AS (SELECT CAST(COLUMNS(* EXCLUDE (label)) AS VARCHAR) FROM flow_records),
+u AS (UNPIVOT raw ON COLUMNS(*) INTO NAME column_name VALUE v),
+bad AS (SELECT column_name, count(*) FILTER (WHERE TRY_CAST(trim(v) AS DOUBLE) IS NULL) AS failures
+        FROM u GROUP BY column_name),
+cols AS (SELECT column_name, column_index, data_type FROM duckdb_columns()
+         WHERE table_name = 'flow_records' AND column_name <> 'label')
+SELECT CAST(row_number() OVER (ORDER BY column_index) AS INTEGER) AS position, cols.column_name,
+       data_type <> 'VARCHAR' OR coalesce(failures, 0) = 0 AS numeric
+FROM cols LEFT JOIN bad USING (column_name)
+"""
+
+CLASS_COUNTS_SQL = _CLEAN_CTE + """
+SELECT label, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share FROM clean GROUP BY label
+"""
+
+STAGE_AUDIT_SQL = _CLEAN_CTE + f""",
+n AS (SELECT count(*) AS c FROM flow_records),
+k AS (SELECT count(*) AS c FROM clean),
+w AS (SELECT CAST(count(*) AS INTEGER) AS total,
+             CAST(count(*) FILTER (WHERE column_name NOT IN ({_IDENTIFIERS})) AS INTEGER) AS kept
+      FROM duckdb_columns() WHERE table_name = 'flow_records')
+SELECT 1 AS step, 'loaded' AS stage, n.c AS rows, w.total AS columns, CAST(0 AS BIGINT) AS rows_removed FROM n, w
+UNION ALL SELECT 2, 'identifiers_dropped', n.c, w.kept, 0 FROM n, w
+UNION ALL SELECT 3, 'coerced', n.c, w.kept, 0 FROM n, w
+UNION ALL SELECT 4, 'complete', k.c, w.kept, n.c - k.c FROM n, k, w
+"""
+
+FEATURE_VARIANCE_SQL = _CLEAN_CTE + """,
+v AS (SELECT var_samp(COLUMNS(* EXCLUDE (capture_file, label))) FROM clean),
+u AS (SELECT * FROM v UNPIVOT INCLUDE NULLS (variance FOR feature IN (COLUMNS(*))))
+SELECT position, feature, variance, (SELECT count(*) FROM clean) AS rows
+FROM u JOIN measure_order USING (feature)
+"""
+
+TOP_VARIANCE_FEATURES_SQL = _CLEAN_CTE + """,
+v AS (SELECT var_samp(COLUMNS(* EXCLUDE (capture_file, label))) FROM clean),
+u AS (SELECT * FROM v UNPIVOT INCLUDE NULLS (variance FOR feature IN (COLUMNS(*)))),
+r AS (SELECT CAST(row_number() OVER (ORDER BY variance DESC NULLS LAST, position) AS INTEGER) AS rank, feature, variance
+      FROM u JOIN measure_order USING (feature))
+SELECT rank, feature, variance FROM r WHERE rank <= 15
+"""
+
+CORRELATION_MATRIX_SQL = _CLEAN_CTE + """,
+v AS (SELECT var_samp(COLUMNS(* EXCLUDE (capture_file, label))) FROM clean),
+u AS (SELECT * FROM v UNPIVOT INCLUDE NULLS (variance FOR feature IN (COLUMNS(*)))),
+top AS (SELECT feature FROM u JOIN measure_order USING (feature)
+        ORDER BY variance DESC NULLS LAST, position LIMIT 15),
+cells AS (UNPIVOT (SELECT row_number() OVER () AS rid, COLUMNS(* EXCLUDE (capture_file, label)) FROM clean)
+          ON COLUMNS(* EXCLUDE (rid)) INTO NAME feature VALUE x),
+chosen AS (SELECT rid, feature, x FROM cells WHERE feature IN (SELECT feature FROM top))
+SELECT a.feature AS feature_a, b.feature AS feature_b,
+       CASE WHEN stddev_samp(a.x) > 0 AND stddev_samp(b.x) > 0 THEN corr(a.x, b.x) END AS r
+FROM chosen a JOIN chosen b USING (rid) GROUP BY a.feature, b.feature
+"""
+
+FILE_CLASS_COUNTS_SQL = _CLEAN_CTE + f""",
+raw AS (SELECT capture_file, coalesce(trim(label, {_BLANKS}), 'nan') AS label, count(*) AS rows_raw
+        FROM flow_records GROUP BY ALL),
+ok AS (SELECT capture_file, label, count(*) AS rows_clean FROM clean GROUP BY ALL)
+SELECT raw.capture_file, raw.label, rows_raw, coalesce(rows_clean, 0) AS rows_clean,
+       rows_raw - coalesce(rows_clean, 0) AS rows_lost
+FROM raw LEFT JOIN ok USING (capture_file, label)
+"""
+
+DROP_DUPLICATE_FLOWS_SQL = """
+SELECT capture_file, sum(n)::BIGINT AS rows_in, count(*) AS rows_distinct, (sum(n) - count(*))::BIGINT AS rows_removed
+FROM (SELECT *, count(*) AS n FROM flow_records GROUP BY ALL) GROUP BY capture_file
+"""
+
+FEATURE_MANIFEST_SQL = _CLEAN_CTE + "SELECT position, feature FROM measure_order"
+
+CLEAN_FLOWS_SQL = _CLEAN_CTE + """,
+raw AS (SELECT capture_file, count(*) AS rows_in FROM flow_records GROUP BY capture_file),
+ok AS (SELECT capture_file, count(*) AS clean_rows FROM clean GROUP BY capture_file)
+SELECT capture_file, rows_in, coalesce(clean_rows, 0) AS clean_rows, rows_in - coalesce(clean_rows, 0) AS bad_rows
+FROM raw LEFT JOIN ok USING (capture_file)
+"""

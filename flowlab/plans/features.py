@@ -137,3 +137,24 @@ def save_fitted_transforms(spark: SparkSession, tables_dir: str, out_dir: str |
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the fully determined jobs above.
+
+STANDARDIZE_FEATURES_SQL = """
+WITH u AS (UNPIVOT (SELECT row_id, COLUMNS('^pc[0-9]+$') FROM reduced_binary)
+           ON COLUMNS('^pc[0-9]+$') INTO NAME feature VALUE x)
+SELECT row_id, feature,
+       CASE WHEN stddev_pop(x) OVER w > 0 THEN (x - avg(x) OVER w) / stddev_pop(x) OVER w ELSE 0.0 END AS value
+FROM u WINDOW w AS (PARTITION BY feature)
+"""
+
+ASSEMBLE_FEATURES_SQL = """
+WITH u AS (UNPIVOT (SELECT row_id, CAST(COLUMNS(* EXCLUDE (row_id, binary_label, split)) AS DOUBLE) FROM prepared_flows)
+           ON COLUMNS(* EXCLUDE (row_id)) INTO NAME feature VALUE x),
+o AS (SELECT column_name AS feature, column_index FROM duckdb_columns() WHERE table_name = 'prepared_flows')
+SELECT p.row_id, f.features, p.binary_label, p.split
+FROM prepared_flows p
+JOIN (SELECT row_id, list(x ORDER BY column_index) AS features FROM u JOIN o USING (feature) GROUP BY row_id) f
+  USING (row_id)
+"""
