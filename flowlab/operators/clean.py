@@ -97,17 +97,17 @@ def parsed_flows(
     """One narrow projection: ``keep`` columns, the normalized label, finite measures
     and a flag that is true when every measure is present.
 
-    Used by every profile of clean rows, so the scan reads only the needed columns
-    and the parsing fuses into one code-generated stage.
+    Parsing, the finite check and the flag are stacked projections over column
+    references, so no parse expression is repeated inside another; the scan
+    reads only the needed columns and all of it runs in generated code.
     """
     measures = list(measures) if measures is not None else measure_columns(df, label)
     keep = [c for c in keep if c in df.columns]
-    out = df.select(
-        *keep,
-        normalize_label(F.col(label), null_label).alias(label),
-        *finite_measures(df, measures),
-    )
-    return out.withColumn(clean_flag, all_present(measures))
+    texts = text_columns(df)
+    parsed = df.select(*keep, normalize_label(F.col(label), null_label).alias(label),
+                       *[parse_number(F.col(c), c in texts).alias(c) for c in measures])
+    finite = parsed.select(*keep, label, *[finite_or_null(c).alias(c) for c in measures])
+    return finite.withColumn(clean_flag, all_present(measures))
 
 
 def clean_rows(df: DataFrame, label: str = LABEL, null_label: str | None = "nan",

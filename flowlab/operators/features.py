@@ -11,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 
 def feature_columns(df: DataFrame, exclude: Sequence[str]) -> list[str]:
@@ -165,7 +167,20 @@ class PcaModel:
         return out
 
     def transform(self, df: DataFrame, keep: Sequence[str] = (), prefix: str = "pc") -> DataFrame:
-        return df.select(*keep, *[self.component(j).alias(f"{prefix}{j + 1}") for j in range(self.k)])
+        """``keep`` columns plus one column per component, projected with NumPy on
+        Arrow batches (one matrix product per batch)."""
+        return self.project(df, keep).select(
+            *keep, *[F.col("_proj")[j].alias(f"{prefix}{j + 1}") for j in range(self.k)])
+
+    def project(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """``keep`` columns plus ``_proj``, the array of component values."""
+        means, comp = self.means, self.components
+
+        @F.pandas_udf(ArrayType(DoubleType()))
+        def proj(x: pd.DataFrame) -> pd.Series:
+            return pd.Series(list((x.to_numpy(dtype=float) - means) @ comp))
+
+        return df.select(*keep, proj(F.struct(*[F.col(c).cast("double") for c in self.features])).alias("_proj"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         mat = np.column_stack([self.means.reshape(-1, 1), self.components])
@@ -178,15 +193,54 @@ class PcaModel:
 
 
 def nearest_center(features: Sequence[str], centers: np.ndarray) -> Column:
-    """Index of the nearest centre by squared Euclidean distance (lowest index on ties)."""
-    cands = []
-    for j in range(centers.shape[0]):
-        dist = None
-        for i, c in enumerate(features):
-            t = F.col(c).cast("double") - F.lit(float(centers[j, i]))
-            dist = t * t if dist is None else dist + t * t
-        cands.append(F.struct(dist.alias("d"), F.lit(j).alias("j")))
-    return (F.least(*cands) if len(cands) > 1 else cands[0])["j"]
+    """Index of the nearest centre by squared Euclidean distance (lowest index on
+    ties), computed with NumPy on Arrow batches."""
+    c = np.asarray(centers, dtype=float)
+
+    @F.pandas_udf(IntegerType())
+    def nearest(x: pd.DataFrame) -> pd.Series:
+        return pd.Series(_nearest(x.to_numpy(dtype=float), c), dtype="int32")
+
+    return nearest(F.struct(*[F.col(f).cast("double") for f in features]))
+
+
+def _nearest(x: np.ndarray, c: np.ndarray) -> np.ndarray:
+    d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+    return d.argmin(axis=1).astype(np.int32)
+
+
+def cluster_sums(df: DataFrame, features: Sequence[str], centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and feature sums per nearest centre (one pass).
+
+    Each Arrow batch assigns its rows and emits (cluster, feature, sum) partial
+    sums; Spark adds them. Only k x d sums reach the driver.
+    """
+    c = np.asarray(centers, dtype=float)
+    k, d = c.shape
+
+    def partial(batches):
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            x = np.column_stack([b.column(i).to_numpy(zero_copy_only=False).astype(float) for i in range(d)])
+            near = _nearest(x, c)
+            counts = np.bincount(near, minlength=k).astype(float)
+            sums = np.zeros((k, d))
+            np.add.at(sums, near, x)
+            cl = np.repeat(np.arange(k), d + 1).astype(np.int32)
+            j = np.tile(np.arange(-1, d), k).astype(np.int32)
+            v = np.column_stack([counts, sums]).ravel()
+            yield pa.RecordBatch.from_arrays([pa.array(cl), pa.array(j), pa.array(v)], names=["c", "j", "v"])
+
+    parts = df.select(*[F.col(f).cast("double") for f in features]).mapInArrow(partial, "c int, j int, v double")
+    tab = parts.groupBy("c", "j").agg(F.sum("v").alias("v")).toArrow()
+    counts, sums = np.zeros(k), np.zeros((k, d))
+    for ci, ji, v in zip(tab.column("c").to_pylist(), tab.column("j").to_pylist(), tab.column("v").to_pylist()):
+        if ji < 0:
+            counts[ci] = v
+        else:
+            sums[ci, ji] = v
+    return counts, sums
 
 
 class KMeansModel:
@@ -209,9 +263,9 @@ class KMeansModel:
         km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_v", tol=1e-9).fit(vec)
         centers = np.array([c for c in km.clusterCenters()], dtype=float)
         for _ in range(max_iter):
-            assign = pts.withColumn("_c", nearest_center(features, centers))
-            rows = assign.groupBy("_c").agg(*[F.avg(c).alias(c) for c in features]).collect()
-            new = np.array([[r[c] for c in features] for r in sorted(rows, key=lambda r: r["_c"])], dtype=float)
+            counts, sums = cluster_sums(pts, features, centers)
+            live = counts > 0
+            new = sums[live] / counts[live, None]
             if new.shape == centers.shape and np.array_equal(new, centers):
                 break
             centers = new
@@ -220,7 +274,7 @@ class KMeansModel:
         return cls(features, centers[order])
 
     def transform(self, df: DataFrame, out: str = "cluster") -> DataFrame:
-        return df.withColumn(out, nearest_center(self.features, self.centers).cast("int"))
+        return df.withColumn(out, nearest_center(self.features, self.centers))
 
     def save(self, spark: SparkSession, path: str) -> None:
         _save_table(spark, path, "kmeans", [str(j) for j in range(len(self.centers))], self.centers)

@@ -186,28 +186,6 @@ def top_variance_features(spark: SparkSession, tables_dir: str, k: int = 15) ->
         .where(F.col("rank") <= k)
 
 
-def correlation_matrix(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
-    """Pearson r for every ordered pair of the ``k`` highest-variance measures (one pass)."""
-    top = [r["feature"] for r in top_variance_features(spark, tables_dir, k).orderBy("rank").collect()]
-    clean = C.clean_rows(_flows(spark, tables_dir)).select(*top)
-    aggs = [F.stddev_samp(c).alias(f"s{i}") for i, c in enumerate(top)]
-    for i in range(len(top)):
-        for j in range(i + 1, len(top)):
-            aggs.append(F.covar_samp(top[i], top[j]).alias(f"c{i}_{j}"))
-    row = clean.agg(*aggs)
-    recs = []
-    for i, a in enumerate(top):
-        for j, b in enumerate(top):
-            si, sj = F.col(f"s{i}"), F.col(f"s{j}")
-            if i == j:
-                r = F.when(si > 0, F.lit(1.0))
-            else:
-                cov = F.col(f"c{min(i, j)}_{max(i, j)}")
-                r = F.when((si > 0) & (sj > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / (si * sj))))
-            recs.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), r.alias("r")))
-    return _explode_records(row, recs)
-
-
 def file_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw and clean rows per capture file and label."""
     flows = C.parsed_flows(_flows(spark, tables_dir))
@@ -247,20 +225,23 @@ def class_mapping(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def clean_flows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write clean rows (measures as doubles, trimmed label) and quarantine the rest.
+    """Write clean rows (measures as doubles, trimmed label) and quarantine the rest
+    (raw values, trimmed label).
 
     Returns rows in, clean and bad per capture file, counted from the written
     tables (a cheap column read), so the source is not scanned a third time.
     """
     df = _flows(spark, tables_dir)
     out_dir = out_dir or scratch_dir(spark, "clean-flows")
-    flows = C.parsed_flows(df, null_label="nan")
+    measures = C.measure_columns(df)
+    flows = C.parsed_flows(df, measures, null_label="nan")
     flows.where("is_clean").drop("is_clean").write.mode("overwrite").parquet(f"{out_dir}/clean")
-    ok = F.lit(True)
-    for c in C.measure_columns(df):
-        ok = ok & C.finite_or_null(C.parsed_measure(df, c)).isNotNull()
-    df.where(~ok).withColumn("label", normalize_label(F.col("label"))) \
-        .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    others = [c for c in df.columns if c not in measures and c != "label"]
+    with_raw = df.select(*df.columns, *[F.col(c).alias(f"raw_{c}") for c in measures])
+    flagged = C.parsed_flows(with_raw, measures, keep=others + [f"raw_{c}" for c in measures])
+    quarantine = flagged.where(~F.col("is_clean")).select(
+        *[F.col(f"raw_{c}").alias(c) if c in measures else F.col(c) for c in df.columns])
+    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     good = spark.read.parquet(f"{out_dir}/clean").groupBy("capture_file").agg(F.count(F.lit(1)).alias("clean_rows"))
     bad = spark.read.parquet(f"{out_dir}/quarantine").groupBy("capture_file").agg(F.count(F.lit(1)).alias("bad_rows"))
     out = good.join(bad, "capture_file", "full").fillna(0, subset=["clean_rows", "bad_rows"])
@@ -268,6 +249,30 @@ def clean_flows(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                       "clean_rows", "bad_rows")
 
 
+def correlation_matrix(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
+    """Pearson r for every ordered pair of the ``k`` highest-variance measures.
+
+    Two passes: means, then the centred cross-product matrix summed from Arrow
+    batches; only the k x k matrix reaches the driver.
+    """
+    import numpy as np
+    from flowlab.operators.features import centered_gram, column_stats
+
+    top = [r["feature"] for r in top_variance_features(spark, tables_dir, k).orderBy("rank").collect()]
+    clean = C.clean_rows(_flows(spark, tables_dir)).select(*top)
+    _, means, _ = column_stats(clean, top)
+    g = centered_gram(clean, top, means)
+    rows = []
+    for i, a in enumerate(top):
+        for j, b in enumerate(top):
+            if g[i, i] > 0 and g[j, j] > 0:
+                r = 1.0 if i == j else float(np.clip(g[i, j] / np.sqrt(g[i, i] * g[j, j]), -1.0, 1.0))
+            else:
+                r = None
+            rows.append((a, b, r))
+    return spark.createDataFrame(rows, "feature_a string, feature_b string, r double")
+
+
 # Reference SQL (DuckDB) stating the results of the jobs above, over a view named
 # flow_records (class_scores too for the decoder). Tests compare each job with it.
 

@@ -11,7 +11,6 @@ from flowlab.operators.features import (
     PcaModel,
     StandardScalerModel,
     feature_columns,
-    nearest_center,
     quantile_boundaries,
 )
 from flowlab.session import scratch_dir
@@ -48,10 +47,9 @@ def pca_projection(spark: SparkSession, tables_dir: str, k: int = 20, out_dir: s
     df, feats = _prepared(spark, tables_dir)
     model = PcaModel.fit(df, feats, k)
     model.save(spark, f"{out_dir or scratch_dir(spark, 'pca')}/pca")
-    proj = model.transform(df, keep=["row_id"], prefix="c")
-    cols = [f"c{j + 1}" for j in range(model.k)]
-    long = proj.unpivot("row_id", cols, "_c", "value")
-    return long.select("row_id", F.substring("_c", 2, 3).cast("int").alias("component"), "value")
+    proj = model.project(df, keep=["row_id"])
+    return proj.select("row_id", F.posexplode("_proj").alias("pos", "value")) \
+        .select("row_id", (F.col("pos") + 1).cast("int").alias("component"), "value")
 
 
 def pca_explained_variance(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
@@ -67,8 +65,9 @@ def pca_scatter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First two principal components of each reduced_multiclass row, with its class."""
     df = read_table(spark, tables_dir, "reduced_multiclass")
     model = PcaModel.fit(df, COMPONENTS, 2)
-    return df.select("row_id", model.component(0).alias("x"), model.component(1).alias("y"),
-                     F.col("multiclass_label").cast("int").alias("class_id"))
+    proj = model.project(df, keep=["row_id", "multiclass_label"])
+    return proj.select("row_id", F.col("_proj")[0].alias("x"), F.col("_proj")[1].alias("y"),
+                       F.col("multiclass_label").cast("int").alias("class_id"))
 
 
 def top_pca_loadings(spark: SparkSession, tables_dir: str, k: int = 20, top: int = 12) -> DataFrame:
@@ -113,32 +112,25 @@ def save_fitted_transforms(spark: SparkSession, tables_dir: str, out_dir: str |
     }
     base = df.select("row_id", *feats)
 
-    def outputs(name, model, tag):
+    def outputs(name, model):
         if name == "scaler":
-            cols = [model.scaled(c).alias(f"{tag}{i}") for i, c in enumerate(feats)]
-        elif name == "kmeans":
-            cols = [nearest_center(model.features, model.centers).alias(f"{tag}0")]
-        else:
-            cols = [model.component(j).alias(f"{tag}{j}") for j in range(model.k)]
-        return cols
+            return model.transform(base).select("row_id", F.array(*feats).alias("out"))
+        if name == "kmeans":
+            return model.transform(base).select("row_id", F.array(F.col("cluster").cast("double")).alias("out"))
+        return model.project(base, keep=["row_id"]).select("row_id", F.col("_proj").alias("out"))
 
     parts = []
     for name, model in (("scaler", scaler), ("kmeans", kmeans), ("pca", pca)):
-        a = outputs(name, model, "a")
-        b = outputs(name, loaded[name], "b")
-        same = F.lit(True)
-        for x, y in zip(a, b):
-            same = same & x.eqNullSafe(y)
-        width_ok = len(a) == len(b)
-        parts.append(base.agg(F.count(F.lit(1)).alias("rows"), F.count_if(~same).alias("diff"))
-                     .select(F.lit(name).alias("transform"), "rows",
-                             ((F.col("diff") == 0) & F.lit(width_ok)).alias("identical")))
+        a = outputs(name, model).withColumnRenamed("out", "a")
+        b = outputs(name, loaded[name]).withColumnRenamed("out", "b")
+        parts.append(a.join(b, "row_id", "full")
+                     .agg(F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("a").eqNullSafe(F.col("b"))).alias("diff"))
+                     .select(F.lit(name).alias("transform"), "rows", (F.col("diff") == 0).alias("identical")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
-
 # Reference SQL (DuckDB) for the fully determined jobs above.
 
 STANDARDIZE_FEATURES_SQL = """
