@@ -163,90 +163,33 @@ def stage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _variances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per measure over clean rows: position, feature, sample variance, rows and mean (one pass)."""
     df = _flows(spark, tables_dir)
     measures = C.measure_columns(df)
     clean = C.clean_rows(df)
-    row = clean.agg(F.count(F.lit(1)).alias("n"), *[F.var_samp(c).alias(f"v{i}") for i, c in enumerate(measures)])
+    row = clean.agg(F.count(F.lit(1)).alias("n"), *[F.var_samp(c).alias(f"v{i}") for i, c in enumerate(measures)],
+                    *[F.avg(c).alias(f"m{i}") for i, c in enumerate(measures)])
     recs = [F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("feature"),
-                     F.col(f"v{i}").alias("variance"), F.col("n").alias("rows"))
+                     F.col(f"v{i}").alias("variance"), F.col("n").alias("rows"), F.col(f"m{i}").alias("mean"))
             for i, c in enumerate(measures)]
     return _explode_records(row, recs)
 
 
 def feature_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sample variance of every unscaled measure over clean rows."""
-    return _variances(spark, tables_dir)
+    return _variances(spark, tables_dir).drop("mean")
 
 
-def top_variance_features(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
-    """The ``k`` measures of highest sample variance, ties by column position."""
+def _ranked_variances(spark: SparkSession, tables_dir: str, k: int) -> DataFrame:
     v = _variances(spark, tables_dir)
     w = Window.orderBy(F.col("variance").desc_nulls_last(), F.col("position"))
-    return v.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "variance") \
+    return v.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "variance", "mean") \
         .where(F.col("rank") <= k)
 
 
-def file_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw and clean rows per capture file and label."""
-    flows = C.parsed_flows(_flows(spark, tables_dir))
-    return (flows.groupBy("capture_file", "label")
-            .agg(F.count(F.lit(1)).alias("rows_raw"), F.count_if("is_clean").alias("rows_clean"))
-            .withColumn("rows_lost", F.col("rows_raw") - F.col("rows_clean")))
-
-
-def drop_duplicate_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per capture file: rows, rows left after removing exact repeats, rows removed.
-
-    One aggregation keyed by every column (nulls equal, NaN equal) with map-side
-    combining, then a small per-file sum.
-    """
-    df = _flows(spark, tables_dir)
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    return (groups.groupBy("capture_file")
-            .agg(F.sum("n").alias("rows_in"), F.count(F.lit(1)).alias("rows_distinct"))
-            .withColumn("rows_removed", F.col("rows_in") - F.col("rows_distinct")))
-
-
-def feature_manifest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The measures in table order, written as the manifest saved beside prepared tables."""
-    df = _flows(spark, tables_dir)
-    measures = C.measure_columns(df)
-    out_dir = out_dir or scratch_dir(spark, "feature-manifest")
-    manifest = spark.createDataFrame([(i + 1, c) for i, c in enumerate(measures)], "position int, feature string")
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/feature_manifest")
-    return spark.read.parquet(f"{out_dir}/feature_manifest")
-
-
-def class_mapping(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The class dictionary (trimmed labels, nulls left out), written as a table."""
-    out_dir = out_dir or scratch_dir(spark, "class-mapping")
-    _dictionary(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/class_mapping")
-    return spark.read.parquet(f"{out_dir}/class_mapping")
-
-
-def clean_flows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write clean rows (measures as doubles, trimmed label) and quarantine the rest
-    (raw values, trimmed label).
-
-    Returns rows in, clean and bad per capture file, counted from the written
-    tables (a cheap column read), so the source is not scanned a third time.
-    """
-    df = _flows(spark, tables_dir)
-    out_dir = out_dir or scratch_dir(spark, "clean-flows")
-    measures = C.measure_columns(df)
-    flows = C.parsed_flows(df, measures, null_label="nan")
-    flows.where("is_clean").drop("is_clean").write.mode("overwrite").parquet(f"{out_dir}/clean")
-    others = [c for c in df.columns if c not in measures and c != "label"]
-    with_raw = df.select(*df.columns, *[F.col(c).alias(f"raw_{c}") for c in measures])
-    flagged = C.parsed_flows(with_raw, measures, keep=others + [f"raw_{c}" for c in measures])
-    quarantine = flagged.where(~F.col("is_clean")).select(
-        *[F.col(f"raw_{c}").alias(c) if c in measures else F.col(c) for c in df.columns])
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    good = spark.read.parquet(f"{out_dir}/clean").groupBy("capture_file").agg(F.count(F.lit(1)).alias("clean_rows"))
-    bad = spark.read.parquet(f"{out_dir}/quarantine").groupBy("capture_file").agg(F.count(F.lit(1)).alias("bad_rows"))
-    out = good.join(bad, "capture_file", "full").fillna(0, subset=["clean_rows", "bad_rows"])
-    return out.select("capture_file", (F.col("clean_rows") + F.col("bad_rows")).alias("rows_in"),
-                      "clean_rows", "bad_rows")
+def top_variance_features(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
+    """The ``k`` measures of highest sample variance, ties by column position."""
+    return _ranked_variances(spark, tables_dir, k).drop("mean")
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
@@ -256,11 +199,12 @@ def correlation_matrix(spark: SparkSession, tables_dir: str, k: int = 15) -> Dat
     batches; only the k x k matrix reaches the driver.
     """
     import numpy as np
-    from flowlab.operators.features import centered_gram, column_stats
+    from flowlab.operators.features import centered_gram
 
-    top = [r["feature"] for r in top_variance_features(spark, tables_dir, k).orderBy("rank").collect()]
+    ranked = _ranked_variances(spark, tables_dir, k).orderBy("rank").collect()
+    top = [r["feature"] for r in ranked]
+    means = np.array([r["mean"] for r in ranked], dtype=float)
     clean = C.clean_rows(_flows(spark, tables_dir)).select(*top)
-    _, means, _ = column_stats(clean, top)
     g = centered_gram(clean, top, means)
     rows = []
     for i, a in enumerate(top):
