@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlab.operators.joins import sized_broadcast
+
 # The label text of benign (non-attack) traffic.
 BENIGN = "BENIGN"
 
@@ -42,12 +44,12 @@ def _ordered(col: str):
 def encode_labels(df: DataFrame, dictionary: DataFrame, label: str = "label", id_col: str = "class_id",
                   name_col: str = "class_name") -> DataFrame:
     """Add ``id_col`` from the dictionary (a broadcast of K rows)."""
-    d = F.broadcast(dictionary.select(F.col(name_col).alias("__name"), id_col))
+    d = sized_broadcast(dictionary.select(F.col(name_col).alias("__name"), id_col))
     return df.join(d, df[label] == d["__name"], "left").drop("__name")
 
 
 def decode_labels(df: DataFrame, dictionary: DataFrame, code: str = "prediction", out: str = "class_name",
                   id_col: str = "class_id", name_col: str = "class_name") -> DataFrame:
     """Add ``out``: the dictionary name of ``code`` (null for an unknown code)."""
-    d = F.broadcast(dictionary.select(F.col(id_col).alias("__code"), F.col(name_col).alias(out)))
+    d = sized_broadcast(dictionary.select(F.col(id_col).alias("__code"), F.col(name_col).alias(out)))
     return df.join(d, df[code] == d["__code"], "left").drop("__code")

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlab.operators.joins import join_null_safe
+from flowlab.operators.joins import join_null_safe, sized_broadcast
 from flowlab.operators.ordering import running_index
 
 # Score buckets per unit of score for running sums along the score order; scores
@@ -157,9 +157,9 @@ def roc_curve(df: DataFrame, group: Sequence[str], label: str, score: str) -> Da
     with interior points dropped when their step equals the next step."""
     d = _score_table(df, group, label, score)
     d = _descending(d, group, sums=["pos", "neg"], nexts=["pos", "neg"])
-    d = join_null_safe(d, F.broadcast(_totals(d, group)), group)
+    d = join_null_safe(d, sized_broadcast(_totals(d, group)), group)
     last = d.groupBy(*group).agg(F.max("_idx").alias("_m"))
-    d = join_null_safe(d, F.broadcast(last), group)
+    d = join_null_safe(d, sized_broadcast(last), group)
     keep = (F.col("_idx") == 1) | (F.col("_idx") == F.col("_m")) | \
         (F.col("pos") != F.col("pos_next")) | (F.col("neg") != F.col("neg_next"))
     kept = d.where(keep)
@@ -178,7 +178,7 @@ def pr_curve(df: DataFrame, group: Sequence[str], label: str, score: str) -> Dat
     """Precision-recall points per group: (recall 0, precision 1) first, then one per
     distinct score in descending order; none dropped."""
     d = _descending(_score_table(df, group, label, score), group, sums=["pos", "neg"])
-    d = join_null_safe(d, F.broadcast(_totals(d, group)), group)
+    d = join_null_safe(d, sized_broadcast(_totals(d, group)), group)
     pts = d.select(
         *group, F.col("_idx").cast("int").alias("point_no"), F.col("score").alias("threshold"),
         (F.col("pos_cum") / (F.col("pos_cum") + F.col("neg_cum"))).alias("precision"),
