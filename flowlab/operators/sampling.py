@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlab.functions.hashing import seeded_hash
-from flowlab.operators.joins import BROADCAST_MAX_ROWS, join_null_safe, sized_broadcast
+from flowlab.operators.joins import BROADCAST_MAX_ROWS, join_null_safe
 from flowlab.operators.ordering import running_index, seeded_rank, seeded_select, hash_bucket
 
 SEED = 42

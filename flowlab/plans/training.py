@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flowlab.operators import metrics as M
 from flowlab.operators import models as MD
 from flowlab.operators import splitting as SP
-from flowlab.operators.boosting import BoostedTreesModel, BoostParams, train_boosted
+from flowlab.operators.boosting import BoostParams, train_boosted
 from flowlab.operators.features import feature_columns
 from flowlab.operators.ordering import seeded_rank
 from flowlab.operators.sampling import class_sizes
@@ -128,14 +128,13 @@ def permutation_importances(spark: SparkSession, model, rows: DataFrame, feature
 
 
 def _svm_extra(model, scored, out):
-    spark = scored.sparkSession
+    """Write the training rows on or inside the margin per class."""
     train = scored.where(F.col("split") == "train")
     sv = train.withColumn("_y", F.when(F.col("binary_label") == 1, 1.0).otherwise(-1.0))
     n = train.count()
     summary = sv.groupBy("binary_label").agg(F.count_if(F.col("_y") * F.col("margin") <= 1).alias("support_rows")) \
         .withColumn("share", F.col("support_rows") / F.lit(n))
     _write(summary, f"{out}/support_vectors")
-    del spark
 
 
 def train_evaluate_kernel_svm(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -221,7 +220,9 @@ def _n_outputs(df: DataFrame, label: str) -> int:
     return int(df.agg(F.max(label)).first()[0]) + 1
 
 
-def _multiclass_reports(scored, out, n_out, importances, k_imp, micro=False):
+def _multiclass_reports(scored, out, importances, k_imp, micro=False):
+    """Write the confusion matrix, per-class report, ROC curves (one-vs-rest with AUC per
+    class, or micro-averaged with the precision-recall curve) and top importances."""
     spark = scored.sparkSession
     _write(M.confusion_matrix(scored, ["split"], "class_id", "prediction"), f"{out}/confusion_matrix")
     _write(M.classification_report(scored, ["split"], "class_id", "prediction").drop("_order", "_code"),
@@ -234,7 +235,6 @@ def _multiclass_reports(scored, out, n_out, importances, k_imp, micro=False):
         _write(M.roc_curve(pairs, ["split", "class_id"], "is_class", "probability"), f"{out}/roc_one_vs_rest")
         _write(M.auc(pairs, ["split", "class_id"], "is_class", "probability"), f"{out}/auc_one_vs_rest")
     _write(top_k(importance_table(spark, importances[0], importances[1]), k_imp), f"{out}/top_importances")
-    del n_out
 
 
 def train_evaluate_forest_multiclass(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -250,7 +250,7 @@ def train_evaluate_forest_multiclass(spark: SparkSession, tables_dir: str, out_d
     out = _out(spark, out_dir, "forest-multiclass")
     model.save(f"{out}/model")
     scored = model.transform(df).persist()
-    _multiclass_reports(scored, out, n_out, (COMPONENTS, model.importances()), 20)
+    _multiclass_reports(scored, out, (COMPONENTS, model.importances()), 20)
     return multiclass_report(scored)
 
 
@@ -265,7 +265,7 @@ def train_evaluate_boosted_multiclass(spark: SparkSession, tables_dir: str, out_
     out = _out(spark, out_dir, "boosted-multiclass")
     model.save(f"{out}/model")
     scored = model.transform(df).persist()
-    _multiclass_reports(scored, out, n_out, (COMPONENTS, model.importances()), 20)
+    _multiclass_reports(scored, out, (COMPONENTS, model.importances()), 20)
     return multiclass_report(scored)
 
 
@@ -282,7 +282,7 @@ def train_evaluate_neural_multiclass(spark: SparkSession, tables_dir: str, out_d
     scored = model.transform(df).persist()
     test = df.where(F.col("split") == "test")
     imps = permutation_importances(spark, model, test, COMPONENTS, "class_id")
-    _multiclass_reports(scored, out, n_out, (COMPONENTS, imps), 20)
+    _multiclass_reports(scored, out, (COMPONENTS, imps), 20)
     return multiclass_report(scored)
 
 
@@ -322,8 +322,6 @@ def train_evaluate_reduced_multiclass(spark: SparkSession, tables_dir: str, out_
     scored = model.transform(df).persist()
     test = scored.where(F.col("split") == "test")
     write_report_text(M.classification_report(test, [], "class_id", "prediction"), f"{out}/report")
-    _multiclass_reports(scored, out, n_out, (COMPONENTS, model.importances()), 15, micro=True)
+    _multiclass_reports(scored, out, (COMPONENTS, model.importances()), 15, micro=True)
     return multiclass_report(scored)
 
-
-__all__ = ["BoostedTreesModel"]
