@@ -24,7 +24,10 @@ def sized_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 def join_null_safe(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``on`` where null keys match each other; keeps ``big``'s key columns."""
     if not on:
-        return big.crossJoin(small) if how == "inner" else big.join(small, how=how)
+        # No key: attach the (small) right side's columns to every row through a
+        # constant key, an ordinary equi-join.
+        out = big.withColumn("__k", F.lit(0)).join(small.withColumn("__k", F.lit(0)), "__k", how)
+        return out.drop("__k")
     renamed = small.select(*[F.col(c).alias(f"__r_{c}") for c in on],
                            *[c for c in small.columns if c not in on])
     cond = None
