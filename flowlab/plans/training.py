@@ -112,17 +112,36 @@ def train_evaluate_boosted_binary(spark: SparkSession, tables_dir: str, out_dir:
 
 def permutation_importances(spark: SparkSession, model, rows: DataFrame, features: Sequence[str], label: str,
                             seed: int = 42) -> list[float]:
-    """Drop in accuracy when one feature's values are permuted among ``rows`` (seeded),
-    one feature at a time; negative drops count as 0, then normalized to sum 1."""
-    base = model.transform(rows).agg(F.avg((F.col("prediction") == F.col(label)).cast("double"))).first()[0]
-    ranked = seeded_rank(rows, [], ["row_id"], seed, "perm-a", out="_pa")
-    drops = []
-    for i, c in enumerate(features):
-        other = seeded_rank(rows.select("row_id", c), [], ["row_id"], seed, f"perm-{i}", out="_pb") \
-            .select(F.col("_pb").alias("_pa"), F.col(c).alias("_v"))
-        permuted = ranked.join(other, "_pa").withColumn(c, F.col("_v")).drop("_v", "_pa")
-        acc = model.transform(permuted).agg(F.avg((F.col("prediction") == F.col(label)).cast("double"))).first()[0]
-        drops.append(max(base - acc, 0.0))
+    """Drop in accuracy when one feature's values are permuted among ``rows``.
+
+    Rows get positions 1..n in a seeded order; feature i of the row at position p
+    takes the value of the row at position ``(p - 1 + s_i) mod n + 1`` for a
+    seeded offset ``s_i`` (a permutation with no fixed point). All features are
+    done in one pass: each row is expanded once per feature, joined to its source
+    row, scored together and grouped by feature. Negative drops count as 0; the
+    drops are normalized to sum 1.
+    """
+    import numpy as np
+
+    feats = list(features)
+    base_acc = model.transform(rows).agg(F.avg((F.col("prediction") == F.col(label)).cast("double"))).first()[0]
+    ranked = seeded_rank(rows.select("row_id", label, *feats), [], ["row_id"], seed, "permute", out="_p").persist()
+    n = ranked.count()
+    if n < 2:
+        return [0.0] * len(feats)
+    shifts = np.random.default_rng(seed).integers(1, n, size=len(feats))
+    source = ranked.select(F.col("_p").alias("_src"), *[F.col(c).alias(f"_v{i}") for i, c in enumerate(feats)])
+    pairs = ranked.select("*", F.posexplode(F.array(*[F.lit(int(x)) for x in shifts])).alias("_i", "_s")) \
+        .withColumn("_src", F.pmod(F.col("_p") - 1 + F.col("_s"), F.lit(n)) + 1)
+    joined = pairs.join(source, "_src")
+    permuted = joined.select(
+        "_i", label,
+        *[F.when(F.col("_i") == i, F.col(f"_v{i}")).otherwise(F.col(c)).alias(c) for i, c in enumerate(feats)])
+    acc = model.transform(permuted).groupBy("_i") \
+        .agg(F.avg((F.col("prediction") == F.col(label)).cast("double")).alias("acc")).collect()
+    by_feature = {r["_i"]: r["acc"] for r in acc}
+    ranked.unpersist()
+    drops = [max(base_acc - by_feature.get(i, base_acc), 0.0) for i in range(len(feats))]
     total = sum(drops)
     return [x / total for x in drops] if total > 0 else drops
 

@@ -106,3 +106,14 @@ def test_boosting_loss_falls_and_reloads(spark, tmp_path, n_classes):
     a = [r["probabilities"] for r in model.transform(df).orderBy("row_id").collect()]
     b = [r["probabilities"] for r in back.transform(df).orderBy("row_id").collect()]
     assert a == b
+
+
+def test_permutation_importance_finds_the_signal(spark):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(600, 3))
+    y = (x[:, 1] > 0).astype(int)
+    rows = [(i, float(a), float(b), float(c), int(t)) for i, ((a, b, c), t) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "row_id long, a double, b double, c double, y int")
+    model = MD.train_decision_tree(df, ["a", "b", "c"], "y", max_depth=3)
+    imp = T.permutation_importances(spark, model, df, ["a", "b", "c"], "y")
+    assert abs(sum(imp) - 1) < 1e-9 and imp[1] > 0.9
