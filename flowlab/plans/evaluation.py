@@ -110,6 +110,25 @@ def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "train_accuracy", "test_accuracy", "precision", "recall", "f1", "roc_auc")
 
 
+def model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per task and model over the stored scores: train and test rows, the
+    number of classes seen (as label or prediction), test accuracy and test macro F1,
+    to compare binary and multiclass models side by side."""
+    parts = []
+    for task, df, label in (("binary", _binary(spark, tables_dir), "binary_label"),
+                            ("multiclass", _classes(spark, tables_dir), "multiclass_label")):
+        sizes = df.groupBy("model").agg(
+            F.count_if(F.col("split") == "train").alias("train_rows"),
+            F.count_if(F.col("split") == "test").alias("test_rows"),
+            F.array_size(F.array_union(F.collect_set(label), F.collect_set("prediction"))).cast("int").alias("classes"))
+        test = df.where(F.col("split") == "test")
+        acc = M.accuracy(test, ["model"], label, "prediction").select("model", F.col("accuracy").alias("test_accuracy"))
+        mac = M.macro_metrics(test, ["model"], label, "prediction").select("model", F.col("macro_f1").alias("test_macro_f1"))
+        parts.append(sizes.join(acc, "model", "left").join(mac, "model", "left").withColumn("task", F.lit(task)))
+    return parts[0].unionByName(parts[1]).select("task", "model", "train_rows", "test_rows", "classes",
+                                                 "test_accuracy", "test_macro_f1")
+
+
 def distinct_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct class codes of the reduced multiclass table, their order and count."""
     df = read_table(spark, tables_dir, "reduced_multiclass")
@@ -375,3 +394,35 @@ SELECT CAST(multiclass_label AS INTEGER) AS class_id,
        CAST(count(*) OVER () AS INTEGER) AS classes, count(*) AS rows
 FROM (SELECT multiclass_label FROM reduced_multiclass) GROUP BY CAST(multiclass_label AS INTEGER)
 """
+
+MODEL_SUMMARY_SQL = """
+WITH s AS (
+  SELECT 'binary' AS task, model, split, binary_label AS y, prediction FROM binary_scores
+  UNION ALL
+  SELECT 'multiclass', model, split, multiclass_label, prediction FROM class_scores),
+sizes AS (
+  SELECT task, model, count(*) FILTER (WHERE split = 'train') AS train_rows,
+         count(*) FILTER (WHERE split = 'test') AS test_rows,
+         CAST((SELECT count(*) FROM (SELECT y FROM s s2 WHERE s2.task = s.task AND s2.model = s.model
+                                     UNION SELECT prediction FROM s s3 WHERE s3.task = s.task AND s3.model = s.model))
+              AS INTEGER) AS classes
+  FROM s GROUP BY task, model),
+t AS (SELECT * FROM s WHERE split = 'test'),
+cls AS (SELECT task, model, y AS c FROM t UNION SELECT task, model, prediction FROM t),
+per AS (
+  SELECT cls.task, cls.model,
+         count(*) FILTER (WHERE t.y = cls.c AND t.prediction = cls.c) AS tp,
+         count(*) FILTER (WHERE t.y = cls.c) AS actual,
+         count(*) FILTER (WHERE t.prediction = cls.c) AS predicted
+  FROM cls JOIN t ON t.task = cls.task AND t.model = cls.model GROUP BY cls.task, cls.model, cls.c),
+f AS (
+  SELECT task, model,
+         CASE WHEN predicted = 0 THEN 0 ELSE tp / predicted END AS p,
+         CASE WHEN actual = 0 THEN 0 ELSE tp / actual END AS r FROM per),
+mac AS (SELECT task, model, avg(CASE WHEN p + r = 0 THEN 0 ELSE 2 * p * r / (p + r) END) AS test_macro_f1
+        FROM f GROUP BY task, model),
+acc AS (SELECT task, model, count(*) FILTER (WHERE y = prediction) / count(*) AS test_accuracy
+        FROM t GROUP BY task, model)
+SELECT sizes.task, sizes.model, train_rows, test_rows, classes, test_accuracy, test_macro_f1
+FROM sizes LEFT JOIN acc USING (task, model) LEFT JOIN mac USING (task, model)
+"""

@@ -22,6 +22,7 @@ CASES = [
     (E.roc_micro, E.ROC_MICRO_SQL),
     (E.pr_micro, E.PR_MICRO_SQL),
     (E.model_comparison, E.MODEL_COMPARISON_SQL),
+    (E.model_summary, E.MODEL_SUMMARY_SQL),
     (E.binarize_labels, E.BINARIZE_LABELS_SQL),
     (E.distinct_classes, E.DISTINCT_CLASSES_SQL),
 ]
