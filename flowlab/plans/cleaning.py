@@ -162,15 +162,18 @@ def stage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _explode_records(counts, recs)
 
 
-def _variances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per measure over clean rows: position, feature, sample variance, rows and mean (one pass)."""
+def _variances(spark: SparkSession, tables_dir: str, with_means: bool = False) -> DataFrame:
+    """Per measure over clean rows: position, feature, sample variance and rows, plus
+    the mean when asked (one pass)."""
     df = _flows(spark, tables_dir)
     measures = C.measure_columns(df)
     clean = C.clean_rows(df)
+    means = [F.avg(c).alias(f"m{i}") for i, c in enumerate(measures)] if with_means else []
     row = clean.agg(F.count(F.lit(1)).alias("n"), *[F.var_samp(c).alias(f"v{i}") for i, c in enumerate(measures)],
-                    *[F.avg(c).alias(f"m{i}") for i, c in enumerate(measures)])
+                    *means)
     recs = [F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("feature"),
-                     F.col(f"v{i}").alias("variance"), F.col("n").alias("rows"), F.col(f"m{i}").alias("mean"))
+                     F.col(f"v{i}").alias("variance"), F.col("n").alias("rows"),
+                     (F.col(f"m{i}") if with_means else F.lit(None).cast("double")).alias("mean"))
             for i, c in enumerate(measures)]
     return _explode_records(row, recs)
 
@@ -180,8 +183,8 @@ def feature_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _variances(spark, tables_dir).drop("mean")
 
 
-def _ranked_variances(spark: SparkSession, tables_dir: str, k: int) -> DataFrame:
-    v = _variances(spark, tables_dir)
+def _ranked_variances(spark: SparkSession, tables_dir: str, k: int, with_means: bool = False) -> DataFrame:
+    v = _variances(spark, tables_dir, with_means)
     w = Window.orderBy(F.col("variance").desc_nulls_last(), F.col("position"))
     return v.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "variance", "mean") \
         .where(F.col("rank") <= k)
@@ -264,7 +267,7 @@ def correlation_matrix(spark: SparkSession, tables_dir: str, k: int = 15) -> Dat
     import numpy as np
     from flowlab.operators.features import centered_gram
 
-    ranked = _ranked_variances(spark, tables_dir, k).orderBy("rank").collect()
+    ranked = _ranked_variances(spark, tables_dir, k, with_means=True).orderBy("rank").collect()
     top = [r["feature"] for r in ranked]
     means = np.array([r["mean"] for r in ranked], dtype=float)
     clean = C.clean_rows(_flows(spark, tables_dir)).select(*top)
