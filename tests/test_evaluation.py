@@ -54,6 +54,7 @@ def test_tied_scores_auc_and_curve(spark):
 
 
 def test_class_never_predicted(spark):
+    # Made-up labels and predictions; class 2 is never predicted.
     rows = [(0, 0), (0, 0), (0, 1), (1, 1), (1, 1), (2, 1)]
     df = spark.createDataFrame([("m", "s", y, p) for y, p in rows], "model string, split string, y int, p int")
     r = M.macro_metrics(df, ["model", "split"], "y", "p").first()
@@ -63,8 +64,8 @@ def test_class_never_predicted(spark):
     assert round(r["weighted_f1"], 6) == 0.622222
 
 
-def test_published_confusion_counts(spark):
-    # Confusion counts implied by published binary results: 990 / 0 / 2 / 998.
+def test_confusion_counts_and_rates(spark):
+    # Made-up confusion counts: 990 true negatives, 2 false negatives, 998 true positives.
     rows = [(0, 0)] * 990 + [(1, 0)] * 2 + [(1, 1)] * 998
     df = spark.createDataFrame([("m", "test", y, p) for y, p in rows], "model string, split string, y int, p int")
     r = M.binary_counts(df, ["model", "split"], "y", "p").first()
