@@ -176,6 +176,9 @@ def write_splits(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
             back = spark.read.parquet(f"{out}/splits/split={name}")
             ordered = back.columns[-1] == "binary_label"
             back = back.select(*cols)
-        diff = src.exceptAll(back).count() + back.exceptAll(src).count()
-        checks.append((name, src.count(), back.count(), diff == 0 and ordered))
+        n_src, n_back = src.count(), back.count()
+        # Equal sizes and nothing of the source missing from the copy (as multisets)
+        # mean the two are equal; one anti-join shuffle instead of two.
+        same = n_src == n_back and src.exceptAll(back).isEmpty()
+        checks.append((name, n_src, n_back, same and ordered))
     return spark.createDataFrame(checks, "table_name string, rows_source bigint, rows_read bigint, equal boolean")
