@@ -13,14 +13,13 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlab.llm.words import text_slices
+from flowlab.llm.words import text_bytes, text_slices, word_ends, word_hashes, word_starts
 from flowlab.llm.workspace import Workspace
 from flowlab.sources.tables import read_table
 
@@ -119,64 +118,82 @@ class Codebook:
         return out.ravel()[:count]
 
 
+SEPARATOR = "\x01"
+
+
 class WordTokenizer:
-    """Encodes each distinct word once, for tokenizers that split at white space and drop it.
+    """Encodes each distinct word once, for tokenizers that ignore case and drop white space.
 
     Any other tokenizer encodes whole texts. The memory of words is emptied when it is full.
     """
 
-    def __init__(self, path: str, most_words: int = 1_000_000):
+    def __init__(self, path: str, most_words: int = 1_500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        first, second, both = self._ids(["a", "b", "a \n b"])
-        self.by_word = both == first + second
+        first, second, both, self.separator = (self._ids(t) for t in ("a", "b", "A \n b", SEPARATOR))
+        self.by_word = list(both) == [*first, *second] and len(self.separator) == 1
+        self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.most_words = most_words
         self._clear()
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
 
     def _clear(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.starts, self.ids, self.used = np.zeros(1 << 16, np.int64), np.zeros(1 << 18, np.int32), 0
-
-    def _learn(self, words: list[bytes]) -> None:
-        found = self._ids([w.decode() for w in words])
-        ends = self.used + np.cumsum([len(x) for x in found])
-        flat = np.fromiter((i for x in found for i in x), np.int32)
-        n = len(self.known)
+        self.known: dict[int, int] = {}
+        self.starts, self.ids, self.used = np.zeros(1 << 16, np.int64), np.zeros(1 << 18, self.dtype), 0
+
+    def _learn(self, hashes: list[int], words: list[bytes]) -> None:
+        """Encode new words in one go, as a text in which a separator of one id stands between them."""
+        texts = [w.decode() for w in words]
+        odd = [i for i, t in enumerate(texts) if SEPARATOR in t]
+        found = self._ids(f" {SEPARATOR} ".join("" if SEPARATOR in t else t for t in texts))
+        if odd:
+            parts = np.split(found, np.flatnonzero(found == self.separator[0]))
+            parts = [parts[0], *(p[1:] for p in parts[1:])]
+            for i in odd:
+                parts[i] = self._ids(texts[i])
+            lengths, found = np.array([len(p) for p in parts]), np.concatenate(parts)
+        else:
+            at = np.r_[-1, np.flatnonzero(found == self.separator[0]), len(found)]
+            lengths, found = np.diff(at) - 1, found[found != self.separator[0]]
+        n, end = len(self.known), self.used + len(found)
         while len(self.starts) <= n + len(words):
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-        while len(self.ids) < ends[-1]:
+        while len(self.ids) < end:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.used : ends[-1]] = flat
-        self.starts[n + 1 : n + 1 + len(words)] = ends
-        self.used = int(ends[-1])
-        self.known.update(zip(words, range(n, n + len(words))))
+        self.ids[self.used : end] = found
+        self.starts[n + 1 : n + 1 + len(words)] = self.used + np.cumsum(lengths)
+        self.used = end
+        self.known.update(zip(hashes, range(n, n + len(words))))
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the number of ids of each text."""
         if not self.by_word:
-            found = self._ids([t.decode() for t in texts])
-            return np.fromiter((i for x in found for i in x), np.int32), np.array([len(x) for x in found], np.int64)
-        split = [t.split() for t in texts]
-        words = list(chain.from_iterable(split))
-        at = list(map(self.known.get, words))
+            found = [self._ids(t or "") for t in texts.to_pylist()]
+            return np.concatenate(found).astype(self.dtype), np.array([len(x) for x in found], np.int64)
+        data, offsets = text_bytes(texts)
+        words, bounds = word_hashes(data, offsets)
+        distinct, example, inverse = np.unique(words, return_index=True, return_inverse=True)
+        distinct = distinct.tolist()
+        at = list(map(self.known.get, distinct))
         if None in at:
-            new = {w for w, a in zip(words, at) if a is None}
+            new = [i for i, a in enumerate(at) if a is None]
             if len(self.known) + len(new) > self.most_words:
                 self._clear()
-                new = set(words)
-            self._learn(list(new))
-            at = list(map(self.known.get, words))
-        at = np.array(at, np.int64)
+                new = range(len(distinct))
+            starts, ends = word_starts(data, offsets)[0], word_ends(data, offsets)
+            spans = example[np.array(new)]
+            raw = data.tobytes()
+            self._learn([distinct[i] for i in new], [raw[a:b] for a, b in zip(starts[spans].tolist(), ends[spans].tolist())])
+            at = list(map(self.known.get, distinct))
+        at = np.array(at, np.int64)[inverse]
         starts, lengths = self.starts[at], self.starts[at + 1] - self.starts[at]
         ends = np.r_[0, np.cumsum(lengths)]
         ids = self.ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
-        return ids, np.diff(ends[np.r_[0, np.cumsum([len(w) for w in split], dtype=np.int64)]])
+        return ids, np.diff(ends[bounds])
 
 
 @lru_cache(1)
@@ -185,46 +202,62 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def _encoded(batch: pa.RecordBatch, tokenizer: str) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
-    """doc_id, ids and number of ids of the documents of a batch, a few megabytes of text at a time."""
-    for a, b in text_slices(batch.column("text")):
-        part = batch.slice(a, b - a)
-        texts = [t or b"" for t in part.column("text").cast(pa.binary()).to_pylist()]
-        yield part.column("doc_id").to_pylist(), *word_tokenizer(tokenizer).encode(texts)
+def token_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``doc_id``, ``wide`` (whether an id takes four bytes, not two) and ``ids``, the packed ids of the text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_tokenizer(tokenizer)
+        for b in batches:
+            for a, to in text_slices(b.column("text")):
+                part = b.slice(a, to - a)
+                ids, lengths = words.encode(part.column("text"))
+                ends = np.r_[0, np.cumsum(lengths)].astype(np.int64) * ids.itemsize
+                packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+                wide = pa.array(np.full(len(lengths), ids.itemsize == 4))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), wide, packed.cast(pa.binary())], names=["doc_id", "wide", "ids"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, wide boolean, ids binary")
+
+
+def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[object, np.ndarray]]:
+    for doc_id, wide, ids in zip(*(batch.column(n) for n in ("doc_id", "wide", "ids"))):
+        yield doc_id.as_py(), np.frombuffer(ids.as_buffer(), np.uint32 if wide.as_py() else np.uint16)
 
 
-def count_ids(docs: DataFrame, tokenizer: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def count_ids(ids: DataFrame, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Every id of the corpus and its count; at most one row per vocabulary entry reaches the driver."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(end_id + 1, np.int64)
         for b in batches:
-            for doc_ids, ids, _ in _encoded(b, tokenizer):
-                found = np.bincount(ids, minlength=len(counts))
+            for a in range(0, b.num_rows, 500):
+                own = [x for _, x in _unpack(b.slice(a, 500))]
+                found = np.bincount(np.concatenate(own), minlength=len(counts))
                 found[: len(counts)] += counts
-                found[end_id] += len(doc_ids)
+                found[end_id] += len(own)
                 counts = found
-        ids = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], names=["id", "n"])
+        present = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(present), pa.array(counts[present])], names=["id", "n"])
 
-    counted = docs.select("doc_id", "text").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    counted = ids.mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     return counted.column("id").to_numpy(), counted.column("n").to_numpy()
 
 
-def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Codebook:
+def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int, workspace: Workspace) -> Codebook:
     """Write the ids of every text, each followed by ``end_id``, in ascending order of doc_id.
 
     A null text is empty; rows of one doc_id stay separate documents; null ids come first. An
     empty table gives a file without blocks. The folder ``path`` must not exist.
     """
-    symbols, counts = count_ids(docs, tokenizer, end_id)
+    unordered = workspace.save(token_ids(docs, tokenizer), "ids")
+    symbols, counts = count_ids(unordered, end_id)
     book = Codebook(symbols, code_lengths(counts))
-    order = docs.select("doc_id", "text").withColumn("_tie", F.xxhash64("text"))
-    order = order.repartitionByRange("doc_id", "_tie").sortWithinPartitions("doc_id", "_tie").drop("_tie")
-    order = order.withColumn("part", F.spark_partition_id())
+    ordered = unordered.withColumn("_tie", F.xxhash64("ids"))
+    ordered = ordered.repartitionByRange("doc_id", "_tie").sortWithinPartitions("doc_id", "_tie").drop("_tie")
+    ordered = ordered.withColumn("part", F.spark_partition_id())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], np.int32)
+        end = np.array([end_id], np.uint32)
         part = block = first = held = 0
         ids, doc_ids, lengths = [], [], []
 
@@ -236,24 +269,23 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int) ->
                                               names=["part", "block", "first", "doc_ids", "lengths", "offsets", "bits"])
 
         for b in batches:
-            if b.num_rows:
-                part = b.column("part")[0].as_py()
-            for names, found, sizes in _encoded(b, tokenizer):
-                for name, own in zip(names, np.split(found, np.cumsum(sizes)[:-1])):
-                    ids += [own, end]
-                    doc_ids.append(name)
-                    lengths.append(len(own) + 1)
-                    held += lengths[-1]
-                    if held >= BLOCK_IDS:
-                        yield row()
-                        block, first, held = block + 1, first + held, 0
-                        ids, doc_ids, lengths = [], [], []
+            part = b.column("part")[0].as_py() if b.num_rows else part
+            for doc_id, own in _unpack(b):
+                ids += [own, end]
+                doc_ids.append(doc_id)
+                lengths.append(len(own) + 1)
+                held += len(own) + 1
+                if held >= BLOCK_IDS:
+                    yield row()
+                    block, first, held = block + 1, first + held, 0
+                    ids, doc_ids, lengths = [], [], []
         if doc_ids:
             yield row()
 
-    order.mapInArrow(run, FILE_SCHEMA).write.parquet(f"{path}/blocks")
+    ordered.mapInArrow(run, FILE_SCHEMA).write.parquet(f"{path}/blocks")
     codes = pa.table({"id": symbols, "length": book.lengths})
     docs.sparkSession.createDataFrame(codes).coalesce(1).write.parquet(f"{path}/codes")
+    workspace.remove("ids")
     return book
 
 
@@ -295,6 +327,7 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str, tokenizer: str |
     folder that TOKENIZER_DIR names.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    path = Workspace(spark, "tokens").root
-    write_token_file(read_table(spark, tables_dir, "documents"), path, tokenizer, end_id)
+    workspace = Workspace(spark, "tokens")
+    path = f"{workspace.root}/file"
+    write_token_file(read_table(spark, tables_dir, "documents"), path, tokenizer, end_id, workspace)
     return read_token_file(spark, path, with_ids=False).select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -60,6 +60,16 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.searchsorted(starts, offsets)
 
 
+def word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Position after each word's last byte."""
+    word = ~SPACE[data]
+    ends = word.copy()
+    ends[:-1] &= ~word[1:]
+    last = offsets[1:][offsets[1:] > 0] - 1
+    ends[last] = word[last]
+    return np.flatnonzero(ends) + 1
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and the index of each text's first word (with an end)."""
     starts, bounds = word_starts(data, offsets)
