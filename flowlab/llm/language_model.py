@@ -113,7 +113,7 @@ def _send(order: int, ranges: int):
                 for n, (keys, index) in enumerate(zip(grams.keys, grams.index), 1):
                     counts = np.bincount(index[train & (index >= 0)], minlength=len(keys))
                     where = _range_of(keys, ranges)
-                    cuts = np.r_[0, np.flatnonzero(np.diff(where)) + 1, len(keys)]
+                    cuts = np.flatnonzero(np.r_[True, np.diff(where) > 0, True]) if len(keys) else []
                     for x, y in zip(cuts[:-1], cuts[1:]):
                         rows.append((n, int(where[x]), row["chunk"], pack(np.diff(keys[x:y], prepend=np.uint64(0))), pack(counts[x:y])))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()])],
@@ -236,7 +236,8 @@ def _score(order: int, tokens: int, vocabulary: int, doubt: float):
         row = chunks.to_pylist()[0]
         grams, lengths = _opened(row, order)
         parts = sorted(zip(*(totals.column(c).to_pylist() for c in ("n", "range", "totals"))), key=lambda p: p[:2])
-        counts = [np.concatenate([unpack(t) for m, _, t in parts if m == n]).astype(np.int64) for n in range(1, order + 1)]
+        none = np.zeros(0, np.uint64)  # short texts may hold no n-gram of the full order
+        counts = [np.concatenate([none, *(unpack(t) for m, _, t in parts if m == n)]).astype(np.int64) for n in range(1, order + 1)]
         scored = grams.place > 0
         owner = within(np.r_[0, np.cumsum(lengths)])[scored]
         seen = counts[0][grams.index[0][scored]]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlab.session import scratch_dir
@@ -17,17 +19,18 @@ class Workspace:
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.root = scratch_dir(spark, name)
-        self._written: set[str] = set()
+        self._written: dict[str, list[str]] = {}
 
     def save(self, df: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
-        path = f"{self.root}/{name}"
+        """Write ``df`` and return it as read back. A name may be used again; each use has its own folder."""
+        paths = self._written.setdefault(name, [])
+        path = f"{self.root}/{name}-{uuid.uuid4().hex[:8]}"
         df.write.option("compression", codec).parquet(path)
-        self._written.add(name)
+        paths.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def remove(self, *names: str) -> None:
         for name in names:
-            if name in self._written:
-                path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+            for written in self._written.pop(name, []):
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(written)
                 path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-                self._written.discard(name)
