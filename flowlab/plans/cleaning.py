@@ -83,8 +83,9 @@ def filter_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = _flows(spark, tables_dir).select(normalize_label(F.col("label")).alias("label"))
     per = df.groupBy("label").agg(F.count(F.lit(1)).alias("rows")).persist()
     is_benign = L.binary_label("label") == 0
-    sides = per.groupBy(F.when(is_benign, "benign").otherwise("attack").alias("selection")) \
-        .agg(F.sum("rows").alias("rows"))
+    side = lambda rows: F.coalesce(F.sum(rows), F.lit(0))
+    sums = per.agg(side(F.when(is_benign, F.col("rows"))).alias("benign"), side(F.when(~is_benign, F.col("rows"))).alias("attack"))
+    sides = sums.unpivot([], ["benign", "attack"], "selection", "rows")
     classes = per.select(F.concat(F.lit("class:"), F.col("label")).alias("selection"), "rows")
     return sides.unionByName(classes)
 
@@ -349,7 +350,9 @@ SELECT (SELECT count(*) FROM flow_records) AS rows_in, (SELECT count(*) FROM cle
 
 FILTER_BY_CLASS_SQL = f"""
 WITH l AS (SELECT coalesce(trim(label, {_BLANKS}), 'nan') AS label FROM flow_records)
-SELECT CASE WHEN label = 'BENIGN' THEN 'benign' ELSE 'attack' END AS selection, count(*) AS rows FROM l GROUP BY 1
+SELECT 'benign' AS selection, count(*) FILTER (WHERE label = 'BENIGN') AS rows FROM l
+UNION ALL
+SELECT 'attack', count(*) FILTER (WHERE label <> 'BENIGN') FROM l
 UNION ALL
 SELECT 'class:' || label, count(*) FROM l GROUP BY label
 """

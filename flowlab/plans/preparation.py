@@ -27,9 +27,8 @@ from flowlab.operators.features import KMeansModel, PcaModel, StandardScalerMode
 from flowlab.session import checkpoint_root, scratch_dir, sql_conf
 from flowlab.sources.tables import read_table
 
-# Rows per side drawn by the binary preparation (a full-size run uses 5,000; the
-# default fits small tables).
-BINARY_N = 250
+# Rows per side drawn by the binary preparation.
+BINARY_N = 5_000
 # Total rows of the multiclass preparation (split evenly over the classes).
 MULTI_TOTAL = 20_000
 # Largest class kept by the reduced multiclass set.

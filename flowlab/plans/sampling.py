@@ -11,9 +11,8 @@ from flowlab.operators import sampling as S
 from flowlab.operators import splitting as SP
 from flowlab.sources.tables import read_table
 
-# Rows per side drawn by the balancing job. A full-size run uses 5,000 per side;
-# the default fits small tables. The job takes any n and fails when a side is short.
-BALANCE_N = 250
+# Rows per side drawn by the balancing job, which fails when a side is short.
+BALANCE_N = 5_000
 # Total draws of the class balancer (split evenly over the K classes).
 BALANCE_TOTAL = 20_000
 # Largest class size kept by the class cap.

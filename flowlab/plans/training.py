@@ -92,9 +92,11 @@ def train_evaluate_decision_tree(spark: SparkSession, tables_dir: str, out_dir:
 
 
 def train_evaluate_random_forest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """120 bootstrap Gini trees (depth <= 20, >= 2 rows per leaf, sqrt features, seed 42)."""
+    """120 bootstrap Gini trees (depth <= 20, sqrt features, seed 42).
+
+    Three rows per leaf also keep nodes of fewer than six rows from splitting."""
     return _binary_job(spark, tables_dir, "random-forest",
-                       lambda tr, f: MD.train_random_forest(tr, f, "binary_label"),
+                       lambda tr, f: MD.train_random_forest(tr, f, "binary_label", min_leaf=3),
                        lambda m, s, f: m.importances(), out_dir)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowlab.functions.text import normalize_label
 from flowlab.session import scratch_dir
-from flowlab.sources.tables import read_table
+from flowlab.sources.tables import table_path
 from flowlab.streaming.sources import file_stream, run_until_caught_up
 
 
@@ -22,8 +22,7 @@ def run_label_counts(spark: SparkSession, folder: str, glob: str, out_dir: str,
     The totals are kept in the query's state store; each batch overwrites the
     counts table with the complete totals, so a replayed batch is harmless.
     """
-    schema = spark.read.parquet(folder).schema if glob == "*" else \
-        spark.read.option("pathGlobFilter", glob).parquet(folder).schema
+    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
     stream = file_stream(spark, folder, glob, schema, max_files=max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -36,6 +35,5 @@ def run_label_counts(spark: SparkSession, folder: str, glob: str, out_dir: str,
 def stream_class_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running rows per label of flow_records, read as a stream."""
     out_dir = out_dir or scratch_dir(spark, "label-counts")
-    read_table(spark, tables_dir, "flow_records")
-    run_label_counts(spark, tables_dir, "flow_records.parquet", out_dir)
+    run_label_counts(spark, table_path(tables_dir, "flow_records"), "*", out_dir)
     return spark.read.parquet(f"{out_dir}/counts")

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from flowlab.functions.text import normalize_label
-from flowlab.streaming import counts, scoring
+from flowlab.streaming import counts, ingest, scoring
 
 
 def _chunks(sf_dir, folder, parts):
@@ -50,3 +50,32 @@ def test_scoring_restart(spark, sf_dir, tmp_path):
     agree = scores.agg(F.avg(((F.col("label") == "BENIGN") == (F.col("prediction") == 0)).cast("double"))).first()[0]
     assert agree >= 0.9
     assert scores.where("score < 0 OR score > 1").count() == 0
+
+
+def test_label_counts_read_a_file_and_a_folder(spark, small_dir, tmp_path):
+    """A table may be one Parquet file or a folder of parts."""
+    flows = spark.read.parquet(f"{small_dir}/flow_records.parquet")
+    flows.repartition(3).write.parquet(f"{tmp_path}/flow_records.parquet")
+    one = counts.stream_class_counts(spark, small_dir).collect()
+    assert sum(r["rows"] for r in one) == flows.count()
+    assert sorted(map(str, one)) == sorted(map(str, counts.stream_class_counts(spark, str(tmp_path)).collect()))
+
+
+def test_scoring_reads_a_folder(spark, small_dir, tmp_path):
+    flows = spark.read.parquet(f"{small_dir}/flow_records.parquet")
+    flows.repartition(3).write.parquet(f"{tmp_path}/flow_records.parquet")
+    assert scoring.score_flow_stream(spark, str(tmp_path)).count() == scoring.score_flow_stream(spark, small_dir).count() > 0
+
+
+def test_capture_ingest_reports_every_labelled_file(spark, tmp_path):
+    """Made-up exports: quoted fields, one file with only a header, one without Label."""
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    (incoming / "a.csv").write_text('Flow ID, Label\n"say ""hi"", now",BENIGN\n"back\\",DDoS\n')
+    (incoming / "b.csv").write_text("Flow ID, Label\n")
+    (incoming / "c.csv").write_text("Flow ID\nf1\n")
+    table = str(tmp_path / "table")
+    ingest.run_capture_ingest(spark, str(incoming), table)
+    assert {r["file_name"]: r["rows"] for r in ingest.ingested_rows(spark, table).collect()} == {"a.csv": 2, "b.csv": 0}
+    rows = {(r["Flow ID"], r["Label"]) for r in spark.read.parquet(f"{table}/flows").collect()}
+    assert rows == {('say "hi", now', "BENIGN"), ("back\\", "DDoS")}
