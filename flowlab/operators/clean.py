@@ -28,7 +28,7 @@ IDENTIFIER_COLUMNS = (
 
 LABEL = "label"
 # Bookkeeping columns that are neither identifiers nor measures.
-SOURCE_COLUMNS = ("capture_file",)
+SOURCE_COLUMNS = ("capture_file", "line_no")
 
 
 def identifier_columns(df: DataFrame) -> list[str]:
@@ -56,16 +56,6 @@ def parsed_measure(df: DataFrame, name: str) -> Column:
     return parse_number(F.col(name), name in text_columns(df))
 
 
-def parse_measures(df: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Replace each measure by its parsed double value (infinity and NaN kept)."""
-    texts = text_columns(df)
-    wanted = set(measures)
-    return df.select(*[
-        parse_number(F.col(c), c in texts).alias(c) if c in wanted else F.col(c)
-        for c in df.columns
-    ])
-
-
 def nonfinite_to_null(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Turn +-infinity and NaN into null in each measure."""
     wanted = set(measures)
@@ -80,12 +70,6 @@ def all_present(measures: Sequence[str]) -> Column:
     return cond
 
 
-def finite_measures(df: DataFrame, measures: Sequence[str]) -> list[Column]:
-    """Parsed, finite-or-null expressions for ``measures``, aliased to their names."""
-    texts = text_columns(df)
-    return [finite_or_null(parse_number(F.col(c), c in texts)).alias(c) for c in measures]
-
-
 def parsed_flows(
     df: DataFrame,
     measures: Sequence[str] | None = None,
@@ -119,7 +103,3 @@ def clean_rows(df: DataFrame, label: str = LABEL, null_label: str | None = "nan"
     """
     flows = parsed_flows(df, label=label, null_label=null_label, keep=keep)
     return flows.where("is_clean").drop("is_clean")
-
-
-def label_normalized(df: DataFrame, label: str = LABEL, null_label: str | None = "nan") -> DataFrame:
-    return df.withColumn(label, normalize_label(F.col(label), null_label))

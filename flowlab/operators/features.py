@@ -157,15 +157,6 @@ class PcaModel:
         total = self.eigenvalues.sum()
         return self.eigenvalues[: self.k] / total if total > 0 else np.zeros(self.k)
 
-    def component(self, j: int) -> Column:
-        """Value of component j (0-based): dot product of the centred row with it."""
-        terms = [(F.col(c).cast("double") - F.lit(float(self.means[i]))) * F.lit(float(self.components[i, j]))
-                 for i, c in enumerate(self.features)]
-        out = terms[0]
-        for t in terms[1:]:
-            out = out + t
-        return out
-
     def transform(self, df: DataFrame, keep: Sequence[str] = (), prefix: str = "pc") -> DataFrame:
         """``keep`` columns plus one column per component, projected with NumPy on
         Arrow batches (one matrix product per batch)."""

@@ -1,6 +1,5 @@
-"""Classifiers trained on Spark: trees and forests (MLlib), a Gaussian-kernel SVM
-approximated by random Fourier features, and a multilayer perceptron with
-validation-based early stopping.
+"""Classifiers trained on Spark: trees and forests (MLlib) and a Gaussian-kernel SVM
+approximated by random Fourier features.
 
 Every trainer returns a fitted model object with ``transform(df)`` adding
 ``prediction`` (int) and ``score`` (attack probability, binary) or
@@ -20,8 +19,6 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LinearSVC,
     LinearSVCModel,
-    MultilayerPerceptronClassifier,
-    MultilayerPerceptronClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
@@ -200,73 +197,3 @@ def train_linear_svm(train: DataFrame, features: Sequence[str], label: str, c: f
     svc = LinearSVC(labelCol=label, featuresCol="features", regParam=1.0 / (c * n), standardization=False,
                     maxIter=max_iter)
     return Pipeline(stages=[_assembler(features), svc]).fit(train)
-
-
-class PerceptronModel:
-    """Feed-forward network (MLlib multilayer perceptron) kept at its best validation epoch.
-
-    This is a perceptron with sigmoid hidden layers and a softmax output, not an
-    attention-based tabular network.
-    """
-
-    def __init__(self, model: MultilayerPerceptronClassificationModel, features, n_classes, history=()):
-        self.model = model
-        self.features = list(features)
-        self.n_classes = n_classes
-        self.history = list(history)
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        out = self.model.transform(_assembler(self.features).transform(df))
-        return out.withColumn("prediction", F.col("prediction").cast("int")) \
-            .withColumn("probabilities", vector_to_array(F.col("probability"))) \
-            .drop("features", "rawPrediction", "probability")
-
-    def save(self, path: str) -> None:
-        spark = SparkSession.getActiveSession()
-        self.model.write().overwrite().save(path + "/mlp")
-        spark.createDataFrame([(json.dumps({"features": self.features, "n_classes": self.n_classes,
-                                            "history": self.history}),)], "meta string") \
-            .coalesce(1).write.mode("overwrite").parquet(path + "/meta")
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "PerceptronModel":
-        meta = json.loads(spark.read.parquet(path + "/meta").first()["meta"])
-        return cls(MultilayerPerceptronClassificationModel.load(path + "/mlp"), meta["features"],
-                   meta["n_classes"], meta["history"])
-
-
-def train_perceptron(train: DataFrame, validation: DataFrame, features: Sequence[str], label: str,
-                     n_classes: int, hidden: Sequence[int] = (64, 32), batch_rows: int = 2048,
-                     max_epochs: int = 100, patience: int = 10, seed: int = SEED) -> PerceptronModel:
-    """Train in epochs, each continuing from the previous weights; stop after
-    ``patience`` epochs without better validation accuracy; keep the best epoch.
-
-    An epoch takes as many optimizer steps as the train split has mini-batches of
-    ``batch_rows`` rows.
-    """
-    asm = _assembler(features)
-    tr = asm.transform(train.select(*features, label)).select("features", label).persist()
-    va = validation.select(*features, label)
-    n = tr.count()
-    steps = max(1, math.ceil(n / batch_rows))
-    layers = [len(features), *hidden, n_classes]
-    weights = None
-    best, best_acc, since, history = None, -1.0, 0, []
-    for epoch in range(max_epochs):
-        mlp = MultilayerPerceptronClassifier(labelCol=label, featuresCol="features", layers=layers, seed=seed,
-                                             maxIter=steps, blockSize=min(batch_rows, 128), solver="l-bfgs")
-        if weights is not None:
-            mlp = mlp.setInitialWeights(weights)
-        model = mlp.fit(tr)
-        weights = model.weights
-        pm = PerceptronModel(model, features, n_classes)
-        acc = pm.transform(va).agg(F.avg((F.col("prediction") == F.col(label)).cast("double"))).first()[0] or 0.0
-        history.append(float(acc))
-        if acc > best_acc:
-            best, best_acc, since = model, acc, 0
-        else:
-            since += 1
-            if since >= patience:
-                break
-    tr.unpersist()
-    return PerceptronModel(best, features, n_classes, history)

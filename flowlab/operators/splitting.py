@@ -12,31 +12,32 @@ from flowlab.operators.ordering import seeded_select
 from flowlab.operators.sampling import SEED, _dtype, _quota_frame, class_sizes
 
 
-def stratified_quotas(sizes: dict, fraction: float) -> dict:
+def stratified_quotas(sizes: dict, fraction: float, keep_single: bool = False) -> dict:
     """Rows per class for the held-out side.
 
     ``n_test = ceil(fraction * n)``; class ``c`` gets ``floor(n_test * n_c / n)``;
     leftover rows go one each to the largest remainders, ties to the lower class.
-    A class of one row cannot be split and raises.
+    A class of one row cannot be split and raises; with ``keep_single`` it stays on
+    the kept side.
     """
     n = sum(sizes.values())
     for c, v in sizes.items():
-        if v < 2:
+        if v < 2 and not keep_single:
             raise ValueError(f"class {c!r} has {v} row(s); at least 2 are needed to stratify")
     n_test = math.ceil(fraction * n)
     base = {c: (n_test * v) // n for c, v in sizes.items()}
     left = n_test - sum(base.values())
-    order = sorted(sizes, key=lambda c: (-(n_test * sizes[c] - base[c] * n), c))
-    for c in order[:left]:
-        base[c] += 1
+    order = sorted((c for c in sizes if sizes[c] > 1), key=lambda c: (-(n_test * sizes[c] - base[c] * n), c))
+    for i in range(left if order else 0):
+        base[order[i % len(order)]] += 1
     return base
 
 
 def split_stratified(df: DataFrame, by: str, keys: Sequence[str], fraction: float = 0.2,
                      seed: int = SEED, out: str = "split", held_out: str = "test",
-                     kept: str = "train", salt: str = "split") -> DataFrame:
+                     kept: str = "train", salt: str = "split", keep_single: bool = False) -> DataFrame:
     """Add ``out``: ``held_out`` for each class's quota of rows, ``kept`` otherwise."""
-    quotas = stratified_quotas(class_sizes(df, by), fraction)
+    quotas = stratified_quotas(class_sizes(df, by), fraction, keep_single)
     q = _quota_frame(df.sparkSession, by, quotas, _dtype(df, by))
     marked = seeded_select(df, [by], keys, seed, salt, q, out="_held")
     return marked.withColumn(out, F.when(F.col("_held"), F.lit(held_out)).otherwise(F.lit(kept))).drop("_held")
@@ -52,10 +53,11 @@ def split_random(df: DataFrame, keys: Sequence[str], fraction: float = 0.2, seed
 
 
 def split_validation(df: DataFrame, by: str, keys: Sequence[str], fraction: float = 0.2,
-                     seed: int = SEED, split: str = "split") -> DataFrame:
+                     seed: int = SEED, split: str = "split", keep_single: bool = False) -> DataFrame:
     """Relabel a stratified ``fraction`` of the 'train' rows as 'validation'; test stays."""
     train = df.where(F.col(split) == "train")
     rest = df.where(F.col(split) != "train")
     carved = split_stratified(train.drop(split), by, keys, fraction, seed, out=split,
-                              held_out="validation", kept="train", salt="validation")
+                              held_out="validation", kept="train", salt="validation",
+                              keep_single=keep_single)
     return carved.unionByName(rest)

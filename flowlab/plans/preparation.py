@@ -23,6 +23,7 @@ from flowlab.operators import clean as C
 from flowlab.operators import labels as L
 from flowlab.operators import sampling as S
 from flowlab.operators import splitting as SP
+from flowlab.operators.ordering import seeded_rank
 from flowlab.operators.features import KMeansModel, PcaModel, StandardScalerModel
 from flowlab.session import checkpoint_root, scratch_dir, sql_conf
 from flowlab.sources.tables import read_table
@@ -49,38 +50,54 @@ def write_manifest(spark: SparkSession, features: Sequence[str], path: str) -> N
         .coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def prepare_binary(spark: SparkSession, tables_dir: str, n: int = BINARY_N, out_dir: str | None = None) -> DataFrame:
-    """Balanced, standardized, stratified binary set; returns rows per split and label."""
+def split_and_scale(df: DataFrame, label: str, keys: Sequence[str], measures: Sequence[str],
+                    fit_on: str = "all") -> tuple[DataFrame, StandardScalerModel]:
+    """Number the rows (``row_id`` from 1), hold out a stratified 20% as test, and standardize.
+
+    ``fit_on`` says which rows give means and deviations: ``all``, or ``train`` to keep the test
+    rows out of everything that is fitted. ``keys`` tell rows apart; equal rows are interchangeable.
+    """
+    if fit_on not in ("all", "train"):
+        raise ValueError(f"fit_on must be 'all' or 'train', not {fit_on!r}")
+    numbered = seeded_rank(df, [], keys, S.SEED, "row", out="row_id").checkpoint(eager=True)
+    split = SP.split_stratified(numbered, label, ["row_id"], 0.2).persist()
+    scaler = StandardScalerModel.fit(split.where(F.col("split") == "train") if fit_on == "train" else split, measures)
+    return scaler.transform(split), scaler
+
+
+def prepare_binary(spark: SparkSession, tables_dir: str, n: int = BINARY_N, out_dir: str | None = None,
+                   fit_on: str = "all") -> DataFrame:
+    """Balanced, standardized, stratified binary set; returns rows per split and label.
+
+    The ``full`` table can be given to the binary training jobs."""
+    checkpoint_root(spark)
     flows = read_table(spark, tables_dir, "flow_records")
     measures = C.measure_columns(flows)
     clean = C.clean_rows(flows).withColumn("binary_label", L.binary_label("label"))
     keys = ["capture_file", "label", *measures]
-    drawn = S.balance_binary(clean, n, "binary_label", keys=keys).persist()
-    scaler = StandardScalerModel.fit(drawn, measures)
-    scaled = scaler.transform(drawn)
-    split = SP.split_stratified(scaled, "binary_label", keys, 0.2).persist()
+    drawn = S.balance_binary(clean, n, "binary_label", keys=keys)
+    split, scaler = split_and_scale(drawn, "binary_label", keys, measures, fit_on)
     out = out_dir or scratch_dir(spark, "prepared-binary")
-    write_prepared(split, out, "binary_label", measures)
+    write_prepared(split, out, "binary_label", [*measures, "row_id"])
     write_manifest(spark, measures, f"{out}/feature_manifest")
     scaler.save(spark, f"{out}/scaler")
     return spark.read.parquet(f"{out}/full").groupBy("split", "binary_label").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def prepare_multiclass(spark: SparkSession, tables_dir: str, total: int = MULTI_TOTAL,
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, fit_on: str = "all") -> DataFrame:
     """Balanced attack-only set with encoded classes; returns rows per split and class."""
+    checkpoint_root(spark)
     flows = read_table(spark, tables_dir, "flow_records")
     measures = C.measure_columns(flows)
     clean = C.clean_rows(flows).where(F.col("label") != L.BENIGN)
     dictionary = L.class_dictionary(clean.select("label")).persist()
     keys = ["capture_file", "label", *measures]
     drawn = S.balance_classes(clean, "label", total, keys)
-    drawn = L.encode_labels(drawn, dictionary, "label").persist()
-    scaler = StandardScalerModel.fit(drawn, measures)
-    scaled = scaler.transform(drawn)
-    split = SP.split_stratified(scaled, "class_id", ["class_id", "draw_no"], 0.2).persist()
+    drawn = L.encode_labels(drawn, dictionary, "label")
+    split, scaler = split_and_scale(drawn, "class_id", ["class_id", "draw_no"], measures, fit_on)
     out = out_dir or scratch_dir(spark, "prepared-multiclass")
-    write_prepared(split, out, "class_id", measures)
+    write_prepared(split, out, "class_id", [*measures, "row_id"])
     write_manifest(spark, measures, f"{out}/feature_manifest")
     dictionary.coalesce(1).write.mode("overwrite").parquet(f"{out}/class_mapping")
     scaler.save(spark, f"{out}/scaler")

@@ -3,12 +3,17 @@
 Each ``train_evaluate_*`` job trains on the train split only, scores train and
 test (and validation where there is one), writes the model and its reports
 (confusion counts, per-class report, curves, importances) below an output
-folder, and returns one metrics row per split.
+folder, and returns one metrics row per split. Fit and scoring times are written too.
+
+The binary jobs read ``prepared_flows`` in the tables folder, or the table at path
+``table``, such as the ``full`` table that a preparation job wrote.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from time import perf_counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +23,7 @@ from flowlab.operators import models as MD
 from flowlab.operators import splitting as SP
 from flowlab.operators.boosting import BoostParams, train_boosted
 from flowlab.operators.features import feature_columns
+from flowlab.operators.neural import train_neural
 from flowlab.operators.ordering import seeded_rank
 from flowlab.operators.sampling import class_sizes
 from flowlab.session import scratch_dir
@@ -27,8 +33,8 @@ PREPARED_META = ("row_id", "binary_label", "split")
 COMPONENTS = [f"pc{i}" for i in range(1, 21)]
 
 
-def _prepared(spark, tables_dir):
-    df = read_table(spark, tables_dir, "prepared_flows")
+def _prepared(spark, tables_dir, table=None):
+    df = spark.read.parquet(table) if table else read_table(spark, tables_dir, "prepared_flows")
     return df, feature_columns(df, PREPARED_META)
 
 
@@ -69,11 +75,35 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _binary_job(spark, tables_dir, name, fit, importances, out_dir, extra=None) -> DataFrame:
-    df, feats = _prepared(spark, tables_dir)
-    train = df.where(F.col("split") == "train")
-    model = fit(train, feats)
+TIMES_SCHEMA = ("task string, model string, train_rows bigint, test_rows bigint, fit_seconds double, "
+                "score_seconds double, rows_per_second double")
+
+
+def timed_fit(df: DataFrame, task: str, name: str, fit: Callable, out: str):
+    """Fit a model on ``df`` (a table with ``split``), predict the test rows, and write both times
+    to ``<out>/times``. ``df`` is held in memory first, so that preparing it does not count."""
+    df = df.persist()
+    rows = {r["split"]: r["count"] for r in df.groupBy("split").count().collect()}
+    n_test = rows.pop("test", 0)
+    start = perf_counter()
+    model = fit(df)
+    fitted = perf_counter()
+    model.transform(df.where(F.col("split") == "test")).write.format("noop").mode("overwrite").save()
+    scored = perf_counter() - fitted
+    df.sparkSession.createDataFrame([(task, name, sum(rows.values()), n_test, fitted - start, scored, n_test / scored)],
+                                    TIMES_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{out}/times")
+    df.unpersist()
+    return model
+
+
+def _train_rows(df: DataFrame) -> DataFrame:
+    return df.where(F.col("split") != "test")
+
+
+def _binary_job(spark, tables_dir, name, fit, importances, out_dir, extra=None, table=None) -> DataFrame:
+    df, feats = _prepared(spark, tables_dir, table)
     out = _out(spark, out_dir, name)
+    model = timed_fit(df, "binary", name.replace("-", "_"), partial(fit, feats=feats), out)
     model.save(f"{out}/model")
     scored = model.transform(df).persist()
     _write(M.binary_counts(scored, ["split"], "binary_label", "prediction"), f"{out}/confusion")
@@ -84,32 +114,53 @@ def _binary_job(spark, tables_dir, name, fit, importances, out_dir, extra=None)
     return binary_report(scored)
 
 
-def train_evaluate_decision_tree(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Gini tree (depth <= 15, >= 5 rows per leaf, seed 42) on prepared_flows' train split."""
-    return _binary_job(spark, tables_dir, "decision-tree",
-                       lambda tr, f: MD.train_decision_tree(tr, f, "binary_label"),
-                       lambda m, s, f: m.importances(), out_dir)
+def fit_decision_tree(df: DataFrame, feats: Sequence[str]):
+    """Gini tree: depth <= 15, >= 5 rows per leaf, seed 42."""
+    return MD.train_decision_tree(_train_rows(df), feats, "binary_label")
 
 
-def train_evaluate_random_forest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """120 bootstrap Gini trees (depth <= 20, sqrt features, seed 42).
+def fit_random_forest(df: DataFrame, feats: Sequence[str]):
+    """120 bootstrap Gini trees: depth <= 20, sqrt features, seed 42.
 
     Three rows per leaf also keep nodes of fewer than six rows from splitting."""
-    return _binary_job(spark, tables_dir, "random-forest",
-                       lambda tr, f: MD.train_random_forest(tr, f, "binary_label", min_leaf=3),
-                       lambda m, s, f: m.importances(), out_dir)
+    return MD.train_random_forest(_train_rows(df), feats, "binary_label", min_leaf=3)
 
 
 BINARY_BOOST = BoostParams(rounds=150, max_depth=8, learning_rate=0.08, subsample=0.8, colsample=0.8,
                            reg_lambda=1.0, reg_alpha=0.1, seed=42)
 
 
-def train_evaluate_boosted_binary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_boosted_binary(df: DataFrame, feats: Sequence[str], params: BoostParams = BINARY_BOOST):
+    return train_boosted(_train_rows(df), feats, "binary_label", 2, params)
+
+
+def fit_kernel_svm(df: DataFrame, feats: Sequence[str]):
+    """Gaussian-kernel SVM, calibrated on margins of a held-out 20% of the train rows."""
+    parts = SP.split_stratified(_train_rows(df), "binary_label", ["row_id"], 0.2, salt="calibration", out="_part")
+    return MD.train_kernel_svm(parts.where(F.col("_part") == "train").drop("_part"), feats, "binary_label",
+                               calibration=parts.where(F.col("_part") == "test").drop("_part"))
+
+
+def train_evaluate_decision_tree(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                 table: str | None = None) -> DataFrame:
+    """Train one Gini tree on a prepared binary set and report it per split."""
+    return _binary_job(spark, tables_dir, "decision-tree", fit_decision_tree, lambda m, s, f: m.importances(),
+                       out_dir, table=table)
+
+
+def train_evaluate_random_forest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                 table: str | None = None) -> DataFrame:
+    """Train a Gini forest on a prepared binary set and report it per split."""
+    return _binary_job(spark, tables_dir, "random-forest", fit_random_forest, lambda m, s, f: m.importances(),
+                       out_dir, table=table)
+
+
+def train_evaluate_boosted_binary(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                  table: str | None = None, params: BoostParams = BINARY_BOOST) -> DataFrame:
     """150 rounds of logistic-loss boosted trees (depth <= 8, rate 0.08, 80% rows and
-    features, L2 1, L1 0.1) on prepared_flows' train split."""
-    return _binary_job(spark, tables_dir, "boosted-binary",
-                       lambda tr, f: train_boosted(tr, f, "binary_label", 2, BINARY_BOOST),
-                       lambda m, s, f: m.importances(), out_dir)
+    features, L2 1, L1 0.1) on a prepared binary set."""
+    return _binary_job(spark, tables_dir, "boosted", partial(fit_boosted_binary, params=params),
+                       lambda m, s, f: m.importances(), out_dir, table=table)
 
 
 def permutation_importances(spark: SparkSession, model, rows: DataFrame, features: Sequence[str], label: str,
@@ -158,20 +209,15 @@ def _svm_extra(model, scored, out):
     _write(summary, f"{out}/support_vectors")
 
 
-def train_evaluate_kernel_svm(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_evaluate_kernel_svm(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                              table: str | None = None) -> DataFrame:
     """Gaussian-kernel SVM (C = 1, gamma = 1 / (d * pooled variance)) approximated by
     random Fourier features; Platt probabilities from margins of a held-out 20% of train."""
-    def fit(tr, feats):
-        parts = SP.split_stratified(tr, "binary_label", ["row_id"], 0.2, salt="calibration", out="_part")
-        fit_rows = parts.where(F.col("_part") == "train").drop("_part")
-        held = parts.where(F.col("_part") == "test").drop("_part")
-        return MD.train_kernel_svm(fit_rows, feats, "binary_label", calibration=held)
-
     def imps(model, scored, feats):
         test = scored.where(F.col("split") == "test").select("row_id", "binary_label", *feats)
         return permutation_importances(test.sparkSession, model, test, feats, "binary_label")
 
-    return _binary_job(spark, tables_dir, "kernel-svm", fit, imps, out_dir, extra=_svm_extra)
+    return _binary_job(spark, tables_dir, "kernel-svm", fit_kernel_svm, imps, out_dir, extra=_svm_extra, table=table)
 
 
 def support_vector_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,10 +277,10 @@ def score_saved_model(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 # Multiclass jobs on the reduced table.
 
-def _reduced_multiclass(spark, tables_dir, fraction, salt="split"):
+def _reduced_multiclass(spark, tables_dir, fraction, salt="split", keep_single=False):
     df = read_table(spark, tables_dir, "reduced_multiclass") \
         .withColumn("class_id", F.col("multiclass_label").cast("int"))
-    return SP.split_stratified(df, "class_id", ["row_id"], fraction, salt=salt)
+    return SP.split_stratified(df, "class_id", ["row_id"], fraction, salt=salt, keep_single=keep_single)
 
 
 def _n_outputs(df: DataFrame, label: str) -> int:
@@ -258,53 +304,93 @@ def _multiclass_reports(scored, out, importances, k_imp, micro=False):
     _write(top_k(importance_table(spark, importances[0], importances[1]), k_imp), f"{out}/top_importances")
 
 
-def train_evaluate_forest_multiclass(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Class-weighted forest (200 trees, depth <= 25) on a stratified 80/20 split of reduced_multiclass."""
-    df = _reduced_multiclass(spark, tables_dir, 0.2).persist()
-    train = df.where(F.col("split") == "train")
+MULTI_BOOST = BoostParams(rounds=250, max_depth=10, learning_rate=0.08, subsample=0.9, colsample=0.9, seed=42)
+
+
+def fit_forest_multiclass(df: DataFrame, n_classes: int):
+    """200 Gini trees (depth <= 25) with every class weighing the same in total."""
+    train = _train_rows(df)
     weights = MD.balanced_weights(class_sizes(train, "class_id"))
     wmap = F.create_map(*[x for c, w in weights.items() for x in (F.lit(c), F.lit(float(w)))])
-    train = train.withColumn("_w", wmap[F.col("class_id")])
-    n_out = _n_outputs(df, "class_id")
-    model = MD.train_random_forest(train, COMPONENTS, "class_id", n_classes=n_out, trees=200, max_depth=25,
-                                   min_leaf=2, weight_col="_w")
-    out = _out(spark, out_dir, "forest-multiclass")
+    return MD.train_random_forest(train.withColumn("_w", wmap[F.col("class_id")]), COMPONENTS, "class_id",
+                                  n_classes=n_classes, trees=200, max_depth=25, min_leaf=2, weight_col="_w")
+
+
+def fit_boosted_multiclass(df: DataFrame, n_classes: int, params: BoostParams = MULTI_BOOST):
+    return train_boosted(_train_rows(df), COMPONENTS, "class_id", max(n_classes, 3), params)
+
+
+def fit_neural(df: DataFrame, n_classes: int):
+    """Network trained on the rows of split 'train', stopped by those of 'validation'."""
+    return train_neural(df.where(F.col("split") == "train"), df.where(F.col("split") == "validation"),
+                        COMPONENTS, "class_id", n_classes)
+
+
+def _multiclass_job(spark, df, name, fit, importances, out_dir) -> DataFrame:
+    df = df.persist()
+    out = _out(spark, out_dir, f"{name}-multiclass")
+    model = timed_fit(df, "multiclass", name.replace("-", "_"), partial(fit, n_classes=_n_outputs(df, "class_id")), out)
     model.save(f"{out}/model")
     scored = model.transform(df).persist()
-    _multiclass_reports(scored, out, (COMPONENTS, model.importances()), 20)
+    _multiclass_reports(scored, out, (COMPONENTS, importances(model, df)), 20)
     return multiclass_report(scored)
 
 
-MULTI_BOOST = BoostParams(rounds=250, max_depth=10, learning_rate=0.08, subsample=0.9, colsample=0.9, seed=42)
+def train_evaluate_forest_multiclass(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Class-weighted forest (200 trees, depth <= 25) on a stratified 80/20 split of reduced_multiclass."""
+    return _multiclass_job(spark, _reduced_multiclass(spark, tables_dir, 0.2), "random-forest", fit_forest_multiclass,
+                           lambda m, df: m.importances(), out_dir)
 
 
-def train_evaluate_boosted_multiclass(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_evaluate_boosted_multiclass(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                      params: BoostParams = MULTI_BOOST) -> DataFrame:
     """250 rounds of softmax boosted trees (depth <= 10, rate 0.08, 90% rows and features)."""
-    df = _reduced_multiclass(spark, tables_dir, 0.2).persist()
-    n_out = _n_outputs(df, "class_id")
-    model = train_boosted(df.where(F.col("split") == "train"), COMPONENTS, "class_id", max(n_out, 3), MULTI_BOOST)
-    out = _out(spark, out_dir, "boosted-multiclass")
-    model.save(f"{out}/model")
-    scored = model.transform(df).persist()
-    _multiclass_reports(scored, out, (COMPONENTS, model.importances()), 20)
-    return multiclass_report(scored)
+    return _multiclass_job(spark, _reduced_multiclass(spark, tables_dir, 0.2), "boosted",
+                           partial(fit_boosted_multiclass, params=params), lambda m, df: m.importances(), out_dir)
 
 
 def train_evaluate_neural_multiclass(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Perceptron trained in epochs of 2,048-row mini-batches, early-stopped on a
+    """Feed-forward network trained in epochs of 2,048-row mini-batches, early-stopped on a
     stratified 20% validation carve of train (patience 10, at most 100 epochs)."""
-    df = _reduced_multiclass(spark, tables_dir, 0.2)
-    df = SP.split_validation(df, "class_id", ["row_id"], 0.2).persist()
-    n_out = _n_outputs(df, "class_id")
-    model = MD.train_perceptron(df.where(F.col("split") == "train"), df.where(F.col("split") == "validation"),
-                                COMPONENTS, "class_id", n_out)
-    out = _out(spark, out_dir, "neural-multiclass")
-    model.save(f"{out}/model")
-    scored = model.transform(df).persist()
-    test = df.where(F.col("split") == "test")
-    imps = permutation_importances(spark, model, test, COMPONENTS, "class_id")
-    _multiclass_reports(scored, out, (COMPONENTS, imps), 20)
-    return multiclass_report(scored)
+    df = SP.split_validation(_reduced_multiclass(spark, tables_dir, 0.2), "class_id", ["row_id"], 0.2)
+    return _multiclass_job(
+        spark, df, "neural", fit_neural, lambda m, rows: permutation_importances(
+            spark, m, rows.where(F.col("split") == "test"), COMPONENTS, "class_id"), out_dir)
+
+
+def model_fit_times(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                    binary_boost: BoostParams = BINARY_BOOST, multi_boost: BoostParams = MULTI_BOOST) -> DataFrame:
+    """Train every binary and multiclass model with its job's settings; return how long each took
+    to fit and to predict the test rows, as written below the output folder."""
+    out = _out(spark, out_dir, "fit-times")
+    flows, feats = _prepared(spark, tables_dir)
+    reduced = _reduced_multiclass(spark, tables_dir, 0.2, keep_single=True).persist()
+    n_classes = _n_outputs(reduced, "class_id")
+    carved = SP.split_validation(reduced, "class_id", ["row_id"], 0.2, keep_single=True)
+    binary = {"decision_tree": fit_decision_tree, "random_forest": fit_random_forest,
+              "boosted": partial(fit_boosted_binary, params=binary_boost), "kernel_svm": fit_kernel_svm}
+    multiclass = {"random_forest": fit_forest_multiclass,
+                  "boosted": partial(fit_boosted_multiclass, params=multi_boost), "neural": fit_neural}
+    for name, fit in binary.items():
+        timed_fit(flows, "binary", name, partial(fit, feats=feats), f"{out}/binary/{name}")
+    for name, fit in multiclass.items():
+        timed_fit(carved if name == "neural" else reduced, "multiclass", name, partial(fit, n_classes=n_classes),
+                  f"{out}/multiclass/{name}")
+    return spark.read.parquet(*[f"{out}/binary/{n}/times" for n in binary],
+                              *[f"{out}/multiclass/{n}/times" for n in multiclass])
+
+
+def boosted_importances(spark: SparkSession, tables_dir: str, binary_boost: BoostParams = BINARY_BOOST,
+                        multi_boost: BoostParams = MULTI_BOOST) -> DataFrame:
+    """Mean split gain of every feature in the boosted binary and multiclass models, summing to 1 per model."""
+    flows, feats = _prepared(spark, tables_dir)
+    reduced = _reduced_multiclass(spark, tables_dir, 0.2, keep_single=True).persist()
+    models = {"binary": fit_boosted_binary(flows, feats, binary_boost),
+              "multiclass": fit_boosted_multiclass(reduced, _n_outputs(reduced, "class_id"), multi_boost)}
+    reduced.unpersist()
+    return spark.createDataFrame([(task, f, v) for task, m in models.items()
+                                  for f, v in zip(m.features, m.mean_gain_importances())],
+                                 "task string, feature string, importance double")
 
 
 REDUCED_BINARY_BOOST = BoostParams(rounds=250, max_depth=8, learning_rate=0.08, subsample=0.8, colsample=0.8,
@@ -313,12 +399,13 @@ REDUCED_MULTI_BOOST = BoostParams(rounds=300, max_depth=10, learning_rate=0.08,
                                   seed=42)
 
 
-def train_evaluate_reduced_binary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_evaluate_reduced_binary(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                  params: BoostParams = REDUCED_BINARY_BOOST) -> DataFrame:
     """reduced_binary re-split 75/25 by class; 250 rounds of logistic boosted trees; reports written."""
     from flowlab.plans.evaluation import write_report_text
     df = read_table(spark, tables_dir, "reduced_binary").withColumn("binary_label", F.col("binary_label").cast("int"))
     df = SP.split_stratified(df, "binary_label", ["row_id"], 0.25).persist()
-    model = train_boosted(df.where(F.col("split") == "train"), COMPONENTS, "binary_label", 2, REDUCED_BINARY_BOOST)
+    model = train_boosted(df.where(F.col("split") == "train"), COMPONENTS, "binary_label", 2, params)
     out = _out(spark, out_dir, "reduced-binary")
     model.save(f"{out}/model")
     scored = model.transform(df).persist()
@@ -331,13 +418,13 @@ def train_evaluate_reduced_binary(spark: SparkSession, tables_dir: str, out_dir:
     return binary_report(scored)
 
 
-def train_evaluate_reduced_multiclass(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_evaluate_reduced_multiclass(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                      params: BoostParams = REDUCED_MULTI_BOOST) -> DataFrame:
     """reduced_multiclass re-split 75/25 by class; 300 rounds of softmax boosted trees; reports written."""
     from flowlab.plans.evaluation import write_report_text
     df = _reduced_multiclass(spark, tables_dir, 0.25).persist()
     n_out = _n_outputs(df, "class_id")
-    model = train_boosted(df.where(F.col("split") == "train"), COMPONENTS, "class_id", max(n_out, 3),
-                          REDUCED_MULTI_BOOST)
+    model = train_boosted(df.where(F.col("split") == "train"), COMPONENTS, "class_id", max(n_out, 3), params)
     out = _out(spark, out_dir, "reduced-multiclass")
     model.save(f"{out}/model")
     scored = model.transform(df).persist()
@@ -345,4 +432,3 @@ def train_evaluate_reduced_multiclass(spark: SparkSession, tables_dir: str, out_
     write_report_text(M.classification_report(test, [], "class_id", "prediction"), f"{out}/report")
     _multiclass_reports(scored, out, (COMPONENTS, model.importances()), 15, micro=True)
     return multiclass_report(scored)
-
