@@ -4,23 +4,24 @@ Every operator takes a scored DataFrame and the grouping columns (for example
 model and split), whatever model produced the scores. Aggregations reduce rows
 to counts per (group, label, prediction) or per (group, score) before anything
 else, so the later steps work on small tables. Running sums along the score
-order use the bucketed running index, so a group with billions of distinct
-scores is not sorted by one task.
+order use the bucketed running index over score ranges of about equal size, so a
+group with billions of distinct scores is not sorted by one task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlab.operators.joins import join_null_safe, sized_broadcast
 from flowlab.operators.ordering import running_index
 
-# Score buckets per unit of score for running sums along the score order; scores
-# are probabilities in [0, 1], so a group has at most this many buckets.
-SCORE_BUCKETS = 4096
+# Score ranges for running sums along the score order.
+SCORE_RANGES = 4096
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -123,21 +124,30 @@ def classification_report(df: DataFrame, group: Sequence[str], label: str, predi
 
 
 def _score_table(df: DataFrame, group: Sequence[str], label: str, score: str) -> DataFrame:
-    """Positives and negatives per (group, distinct score): ties form one threshold."""
+    """Positives and negatives per (group, distinct score): ties form one threshold.
+
+    ``_range`` numbers score ranges cut at quantiles of the distinct scores, so scores that
+    crowd near one value still spread over many ranges.
+    """
     y = F.col(label)
-    return df.groupBy(*group, F.col(score).alias("score")).agg(
-        F.count_if(y == 1).cast("double").alias("pos"), F.count_if(y != 1).cast("double").alias("neg"))
+    table = df.groupBy(*group, F.col(score).alias("score")).agg(
+        F.count_if(y == 1).cast("double").alias("pos"), F.count_if(y != 1).cast("double").alias("neg")).persist()
+    shares = [i / SCORE_RANGES for i in range(1, SCORE_RANGES)]
+    cuts = sorted(set(table.approxQuantile("score", shares, 0.5 / SCORE_RANGES))) or [0.0]
+    return Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="score", outputCol="_range",
+                      handleInvalid="keep").transform(table)
 
 
 def _descending(d: DataFrame, group: Sequence[str], sums=(), nexts=()) -> DataFrame:
-    """Running index and sums in descending score order (score buckets)."""
+    """Running index and sums in descending score order."""
     return running_index(
         d, group, order=[F.col("score").desc()], first_key=-F.col("score"),
-        bucket=F.floor(-F.col("score") * SCORE_BUCKETS), sums=sums, nexts=nexts)
+        bucket=-F.col("_range"), sums=sums, nexts=nexts)
 
 
 def _totals(d: DataFrame, group: Sequence[str]) -> DataFrame:
-    return d.groupBy(*group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    """Positives, negatives and distinct scores per group of a score table."""
+    return d.groupBy(*group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count(F.lit(1)).alias("_last"))
 
 
 def auc(df: DataFrame, group: Sequence[str], label: str, score: str) -> DataFrame:
@@ -155,12 +165,10 @@ def auc(df: DataFrame, group: Sequence[str], label: str, score: str) -> DataFram
 def roc_curve(df: DataFrame, group: Sequence[str], label: str, score: str) -> DataFrame:
     """ROC points per group: the origin, then one per distinct score (descending),
     with interior points dropped when their step equals the next step."""
-    d = _score_table(df, group, label, score)
-    d = _descending(d, group, sums=["pos", "neg"], nexts=["pos", "neg"])
-    d = join_null_safe(d, sized_broadcast(_totals(d, group)), group)
-    last = d.groupBy(*group).agg(F.max("_idx").alias("_m"))
-    d = join_null_safe(d, sized_broadcast(last), group)
-    keep = (F.col("_idx") == 1) | (F.col("_idx") == F.col("_m")) | \
+    table = _score_table(df, group, label, score)
+    d = _descending(table, group, sums=["pos", "neg"], nexts=["pos", "neg"])
+    d = join_null_safe(d, sized_broadcast(_totals(table, group)), group)
+    keep = (F.col("_idx") == 1) | (F.col("_idx") == F.col("_last")) | \
         (F.col("pos") != F.col("pos_next")) | (F.col("neg") != F.col("neg_next"))
     kept = d.where(keep)
     kept = _descending(kept.drop("_idx"), group)
@@ -177,8 +185,9 @@ def roc_curve(df: DataFrame, group: Sequence[str], label: str, score: str) -> Da
 def pr_curve(df: DataFrame, group: Sequence[str], label: str, score: str) -> DataFrame:
     """Precision-recall points per group: (recall 0, precision 1) first, then one per
     distinct score in descending order; none dropped."""
-    d = _descending(_score_table(df, group, label, score), group, sums=["pos", "neg"])
-    d = join_null_safe(d, sized_broadcast(_totals(d, group)), group)
+    table = _score_table(df, group, label, score)
+    d = _descending(table, group, sums=["pos", "neg"])
+    d = join_null_safe(d, sized_broadcast(_totals(table, group)), group)
     pts = d.select(
         *group, F.col("_idx").cast("int").alias("point_no"), F.col("score").alias("threshold"),
         (F.col("pos_cum") / (F.col("pos_cum") + F.col("neg_cum"))).alias("precision"),

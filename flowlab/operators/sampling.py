@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlab.functions.hashing import seeded_hash
-from flowlab.operators.joins import BROADCAST_MAX_ROWS, join_null_safe
+from flowlab.operators.joins import join_null_safe
 from flowlab.operators.ordering import running_index, seeded_rank, seeded_select, hash_bucket
 
 SEED = 42
 # Rows per partition of generated draw tables.
 DRAWS_PER_PARTITION = 1_000_000
+# Draws that share one copy of their source row.
+DRAWS_PER_COPY = 10_000
 
 
 def class_sizes(df: DataFrame, by: str) -> dict:
@@ -111,9 +113,9 @@ def draw_with_replacement(df: DataFrame, by: str, draws: dict, keys: Sequence[st
     """``draws[c]`` rows drawn with replacement from class ``c``; adds ``draw_no``.
 
     Rows of each class are ranked 1..n_c in seeded order; draw ``j`` of class ``c``
-    takes the row at rank ``hash(seed, c, j) mod n_c + 1``. When the source rows
-    are few they are broadcast, so a tiny class drawn many times is not one hot
-    join key.
+    takes the row at rank ``hash(seed, c, j) mod n_c + 1``. A row drawn very often is
+    joined through several copies, so a tiny class drawn many times is not one hot
+    join key, whatever the sizes of the other classes.
     """
     spark = df.sparkSession
     dtype = _dtype(df, by)
@@ -127,10 +129,11 @@ def draw_with_replacement(df: DataFrame, by: str, draws: dict, keys: Sequence[st
     picks = _draw_table(spark, by, dtype, {k: draws[k] for k in wanted})
     picks = picks.withColumn(
         "_rank", F.pmod(seeded_hash(seed, salt, F.col(by), F.col("draw_no")), size_map[F.col(by)]) + 1)
-    n_src = sum(sizes[k] for k in wanted)
-    if n_src <= BROADCAST_MAX_ROWS // 4:
-        ranked = F.broadcast(ranked)
-    return join_null_safe(picks, ranked, [by, "_rank"]).drop("_rank")
+    copies = F.create_map(*[x for k in wanted for x in (
+        F.lit(k).cast(dtype), F.lit(-(-draws[k] // (sizes[k] * DRAWS_PER_COPY))))])[F.col(by)]
+    picks = picks.withColumn("_copy", F.pmod(F.col("draw_no"), copies).cast("int"))
+    ranked = ranked.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies.cast("int") - 1)))
+    return join_null_safe(picks, ranked, [by, "_rank", "_copy"]).drop("_rank", "_copy")
 
 
 def balance_classes(df: DataFrame, by: str, total: int, keys: Sequence[str] | str, seed: int = SEED) -> DataFrame:

@@ -53,6 +53,23 @@ def test_tied_scores_auc_and_curve(spark):
     assert roc[-1]["fpr"] == 1.0 and roc[-1]["tpr"] == 1.0
 
 
+def test_crowded_scores_spread_over_ranges(spark):
+    # Made-up scores: nearly all within a millionth of 0, a few near 1.
+    df = spark.range(20_000).select(
+        F.when(F.col("id") < 19_990, F.col("id") * 5e-11).otherwise(1 - F.col("id") * 1e-6).alias("s"),
+        (F.col("id") % 3 == 0).cast("int").alias("y"))
+    fullest = M._score_table(df, [], "y", "s").groupBy("_range").count().agg(F.max("count")).first()[0]
+    assert fullest <= 40
+    rows = sorted(((r["s"], r["y"]) for r in df.collect()))
+    wins, below = 0, 0
+    for _, y in rows:
+        wins, below = (wins + below, below) if y else (wins, below + 1)
+    ones = len(rows) - below
+    assert abs(M.auc(df, [], "y", "s").first()["auc"] - wins / (ones * below)) < 1e-12
+    curve = M.pr_curve(df, [], "y", "s")
+    assert curve.count() == 20_001 and curve.agg(F.max("recall")).first()[0] == 1.0
+
+
 def test_class_never_predicted(spark):
     # Made-up labels and predictions; class 2 is never predicted.
     rows = [(0, 0), (0, 0), (0, 1), (1, 1), (1, 1), (2, 1)]

@@ -94,3 +94,13 @@ def test_downsample_benign(spark, sf_dir):
     out = {r["binary_label"]: r for r in P.downsample_benign(spark, sf_dir).collect()}
     assert out[1]["rows_after"] == out[1]["rows_before"]
     assert out[0]["rows_after"] == int(1.2 * out[1]["rows_before"])
+
+
+def test_tiny_class_drawn_often_beside_a_large_one(spark):
+    # Made-up rows: class a has 2, class b has 5,000.
+    df = spark.range(5_002).select("id", F.when(F.col("id") < 2, "a").otherwise("b").alias("kind"))
+    drawn = S.draw_with_replacement(df, "kind", {"a": 50_000, "b": 6_000}, ["id"])
+    counts = {r["kind"]: (r["n"], r["rows"], r["draws"]) for r in drawn.groupBy("kind").agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("id").alias("rows"), F.countDistinct("draw_no").alias("draws")).collect()}
+    assert counts["a"] == (50_000, 2, 50_000)
+    assert counts["b"][0] == counts["b"][2] == 6_000 and counts["b"][1] > 3_000
