@@ -6,8 +6,10 @@ circular shift. Bands of coordinates put similar documents into shared buckets.
 
 A bucket of n documents is not expanded into n * n pairs. Equal sets are joined first. Then each
 member is compared with one centre of its bucket, the same for most buckets of a group, which
-joins most of a group of copies. What may be missing are links of documents that stayed apart
-from their neighbourhood; those alone are compared with all of it, in blocks.
+joins most of a group of copies. What may be missing are links of documents that stayed apart.
+Members of one bucket in different neighbourhoods are compared by their signatures, and likely
+copies put their neighbourhoods together. Then documents that stayed apart from their
+neighbourhood are compared with all of it, in blocks.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from flowlab.sources.tables import read_table
 BANDS, ROWS = 40, 5  # at a similarity of 0.8, a pair shares no bucket once in ten million times
 BLOCK = 2048  # documents of a neighbourhood compared in one task
 NEIGHBOURS = 50  # percent of similarity to a bucket's centre that puts a document in its neighbourhood
+MARGIN = 20  # percent by which signatures may agree less than linked sets do; at 0.8, one pair in a billion goes below
+SHARE = 20_000  # members of mixed buckets whose signatures are compared in one task
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
@@ -74,23 +78,28 @@ def _buckets(signature: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, number of shingles, two checksums of the set, and its buckets (none for an empty set)."""
+    """doc_id, number of shingles, two checksums of the set, its buckets (none for an empty set) and
+    a sketch, the last byte of each signature coordinate."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            counts, sums, keys = [], [], []
+            counts, sums, keys, sketches = [], [], [], []
             for s in _shingle_sets(b.column("text"), size):
                 counts.append(len(s))
                 sums.append((int(s.sum().view(np.int64)), int(mix(s).sum().view(np.int64))) if len(s) else (0, 0))
-                keys.append(_buckets(signature(s)) if len(s) else np.zeros(0, np.int64))
+                lowest = signature(s)
+                keys.append(_buckets(lowest) if len(s) else np.zeros(0, np.int64))
+                sketches.append(lowest.astype(np.uint8).tobytes())
             ends = np.cumsum([0, *map(len, keys)])
             first, second = zip(*sums) if sums else ((), ())
             yield pa.RecordBatch.from_arrays(
                 [b.column("doc_id"), pa.array(counts, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
-                 pa.ListArray.from_arrays(ends.astype(np.int32), np.concatenate(keys) if keys else np.zeros(0, np.int64))],
-                names=["doc_id", "n_shingles", "sum", "sum2", "buckets"])
+                 pa.ListArray.from_arrays(ends.astype(np.int32), np.concatenate(keys) if keys else np.zeros(0, np.int64)),
+                 pa.array(sketches, pa.binary())],
+                names=["doc_id", "n_shingles", "sum", "sum2", "buckets", "sketch"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, sum long, sum2 long, buckets array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, n_shingles long, sum long, sum2 long, buckets array<long>, sketch binary")
 
 
 def _full_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -119,6 +128,50 @@ def _with_similarity(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(run, "a long, b long, common long, total long")
 
 
+def _blocks(rows: DataFrame, group: str, part: str, workspace: Workspace, name: str) -> DataFrame:
+    """The rows (node, group, part) of each group with several parts, dealt into blocks (i, j).
+
+    Rows outside the ``main``, largest part of their group come once more, as ``stray``. Every
+    stray shares one block with every row of its group.
+    """
+    parts = rows.groupBy(group, part).agg(F.count(F.lit(1)).alias("n"))
+    largest = F.max(F.struct("n", part))
+    apart = workspace.save(parts.groupBy(group).agg(F.sum("n").alias("all"), largest.alias("largest")).where("all > largest.n")
+                           .select(group, F.col(f"largest.{part}").alias("main"), F.ceil(F.col("all") / BLOCK).cast("int").alias("blocks")), name)
+    rows = rows.join(apart, group).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    index = rows.select("node", group, part, "main", F.lit(False).alias("stray"), F.col("block").alias("i"), others.alias("j"))
+    strays = rows.where(F.col(part) != F.col("main")).select("node", group, part, "main", F.lit(True).alias("stray"), others.alias("i"), F.col("block").alias("j"))
+    return index.union(strays)
+
+
+def _likely_across(agreement: int):
+    """Pairs of neighbourhoods with members of one bucket whose sketches agree in ``agreement`` percent."""
+
+    def run(table: pa.Table) -> pa.Table:
+        bucket, node, coarse, main, stray = (table.column(c).to_numpy() for c in ("bucket", "node", "coarse", "main", "stray"))
+        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(node), -1)
+        index, strays = np.flatnonzero(~stray), np.flatnonzero(stray)
+        index = index[np.argsort(bucket[index], kind="stable")]
+        low, high = (np.searchsorted(bucket[index], bucket[strays], side) for side in ("left", "right"))
+        found = [np.zeros((0, 2), np.int64)]
+        cuts = np.flatnonzero(np.diff(np.cumsum(high - low) // 50_000, prepend=-1, append=-1)) if len(strays) else []
+        for x, y in zip(cuts[:-1], cuts[1:]):
+            n = (high - low)[x:y]
+            a = np.repeat(strays[x:y], n)
+            b = index[np.repeat(low[x:y] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            once = (coarse[a] != coarse[b]) & ((coarse[b] == main[b]) | (node[a] < node[b]))
+            a, b = a[once], b[once]
+            # Eight coordinates are added up at a time, as the bytes of one number.
+            equal = (sketch[a] == sketch[b]).view(np.uint64).sum(1, dtype=np.uint64)
+            likely = 100 * equal.view(np.uint8).reshape(-1, 8).sum(1) >= agreement * sketch.shape[1]
+            found.append(np.unique(np.stack([coarse[a[likely]], coarse[b[likely]]], 1), axis=0))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return run
+
+
 def _links_across(similarity: int):
     """Compare the stray documents of a block with all its documents; one link per stray and component."""
 
@@ -157,9 +210,9 @@ def near_duplicates(docs: DataFrame, workspace: Workspace, shingle_words: int =
     marks = workspace.save(fingerprints(docs, shingle_words), "marks")
     full = marks.where("n_shingles > 0 and doc_id is not null")
     same = ["n_shingles", "sum", "sum2"]
-    firsts = workspace.save(full.groupBy(*same).agg(F.min(F.struct("doc_id", "buckets")).alias("first"))
-                            .select(*same, F.col("first.doc_id").alias("node"), "first.buckets"), "firsts")
-    copies = full.select("doc_id", *same).join(firsts.drop("buckets"), same).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
+    firsts = workspace.save(full.groupBy(*same).agg(F.min(F.struct("doc_id", "buckets", "sketch")).alias("first"))
+                            .select(*same, F.col("first.doc_id").alias("node"), "first.buckets", "first.sketch"), "firsts")
+    copies = full.select("doc_id", *same).join(firsts.drop("buckets", "sketch"), same).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
 
     members = firsts.select("node", F.explode("buckets").alias("bucket"))
     lead = F.min(F.struct(F.xxhash64("node"), "node"))["node"]
@@ -175,22 +228,24 @@ def near_duplicates(docs: DataFrame, workspace: Workspace, shingle_words: int =
 
     coarse = connected_components(near, workspace, "coarse").withColumnRenamed("component", "coarse")
     fine = connected_components(links, workspace, "fine").withColumnRenamed("component", "fine")
+    coarse = workspace.save(sets.select(F.col("doc_id").alias("node")).distinct().join(coarse, "node", "left")
+                            .withColumn("coarse", F.coalesce("coarse", "node")), "coarse")
+    seats = members.join(centres, "bucket").where("node <> centre").select("node", "bucket").join(coarse, "node")
+    mixed = workspace.save(_blocks(seats, "bucket", "coarse", workspace, "mixed"), "seats")
+    shares = F.pmod(F.xxhash64("bucket"), F.lit(1 + mixed.count() // SHARE)).alias("share")
+    likely = mixed.join(firsts.select("node", "sketch"), "node").groupBy(shares, "i", "j").applyInArrow(
+        _likely_across(similarity - MARGIN), "a long, b long")
+    wider = connected_components(likely, workspace, "wider").select(F.col("node").alias("coarse"), "component")
+    coarse = coarse.join(wider, "coarse", "left").select("node", F.coalesce("component", "coarse").alias("coarse"))
+
     placed = workspace.save(coarse.join(fine, "node", "left").withColumn("fine", F.coalesce("fine", "node")), "placed")
-    parts = placed.groupBy("coarse", "fine").agg(F.count(F.lit(1)).alias("n"))
-    largest = F.max(F.struct("n", "fine"))
-    apart = workspace.save(parts.groupBy("coarse").agg(F.sum("n").alias("all"), largest.alias("largest")).where("all > largest.n")
-                           .select("coarse", F.col("largest.fine").alias("main"), F.ceil(F.col("all") / BLOCK).cast("int").alias("blocks")), "apart")
-    rows = placed.join(apart, "coarse").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    index = rows.select("node", "coarse", "fine", F.lit(False).alias("stray"), F.col("block").alias("i"), others.alias("j"))
-    strays = rows.where("fine <> main").select("node", "coarse", "fine", F.lit(True).alias("stray"), others.alias("i"), F.col("block").alias("j"))
-    blocks = index.union(strays).join(sets.withColumnRenamed("doc_id", "node"), "node")
+    blocks = _blocks(placed, "coarse", "fine", workspace, "apart").drop("main").join(sets.withColumnRenamed("doc_id", "node"), "node")
     across = blocks.groupBy("coarse", "i", "j").applyInArrow(_links_across(similarity), "a long, b long")
 
     found = connected_components(copies.union(links).union(across), workspace, "all")
     result = marks.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     result = workspace.save(result.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")), "result")
-    workspace.remove("marks", "firsts", "centres", "pairs", "sets", "compared", "placed", "apart")
+    workspace.remove("marks", "firsts", "centres", "pairs", "sets", "compared", "coarse", "mixed", "seats", "placed", "apart")
     return result
 
 

@@ -42,6 +42,17 @@ def test_links_match_all_pairs(docs, workspace):
     assert {r.doc_id: r.component_id for r in near_duplicates(table, workspace, shingle_words=2).collect()} == expected
 
 
+def test_copies_in_a_large_loose_family(docs, workspace):
+    """All texts are about 0.4 alike; copies meet only in buckets whose centre is a third, less similar text."""
+    rng = random.Random(5)
+    phrases = [f"w{i}" for i in range(340)]
+    family = [rng.sample(phrases, 200) for _ in range(4000)]
+    for n in range(300):
+        family.append(family[n][:-20] + [f"own{n}x{i}" for i in range(20)])
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs([" ".join(t) for t in family]), workspace, shingle_words=1).collect()}
+    assert got == {i: i - 4000 if i >= 4000 else i for i in range(4300)}
+
+
 def test_odd_rows(odd_docs, docs, workspace):
     got = near_duplicates(odd_docs, workspace).collect()
     expected = _groups(odd_docs.collect(), 5)
