@@ -7,7 +7,9 @@ probabilities.
 
 Nobody holds the whole automaton. Texts are packed into chunks; a chunk sends each of its
 distinct n-grams once, with its training count, to the range of the key space that owns it, and
-gets the corpus total back. From these it builds just the arcs that its own texts can take.
+gets the corpus total back. How many distinct words follow a history is counted likewise: each
+n-gram counts in the first chunk that sent it. From these numbers a chunk builds just the arcs
+that its own texts can take.
 """
 
 from __future__ import annotations
@@ -64,6 +66,23 @@ class Ngrams:
             self.keys.append(distinct)
             self.index.append(index)
 
+    def example(self, n: int) -> np.ndarray:
+        """A position where each distinct n-gram ends."""
+        index = self.index[n - 1]
+        at = np.zeros(len(self.keys[n - 1]), np.int64)
+        at[index[index >= 0]] = np.flatnonzero(index >= 0)
+        return at
+
+    def history(self, n: int) -> np.ndarray:
+        """The history of each distinct n-gram, as a number of an (n - 1)-gram."""
+        before = self.example(n) - 1
+        if n > 2:
+            return self.index[n - 2][before]
+        # A history that is END alone was counted where texts end, which is as often.
+        by_word = np.full(int(self.codes.max()) + 1, -1)
+        by_word[self.codes[self.example(1)]] = np.arange(len(self.keys[0]))
+        return by_word[self.codes[before]]
+
 
 def _chunks(docs: DataFrame) -> DataFrame:
     """Texts as word codes, a few megabytes to a row."""
@@ -101,6 +120,16 @@ def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
 
 
+_SENT = pa.schema([("n", pa.int32()), ("range", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
+
+
+def _by_range(n: int, keys: np.ndarray, counts: np.ndarray, chunk: int, ranges: int) -> list[dict]:
+    where = _range_of(keys, ranges)
+    cuts = np.flatnonzero(np.r_[True, np.diff(where) > 0, True]) if len(keys) else []
+    return [{"n": n, "range": int(where[x]), "chunk": chunk, "keys": pack(np.diff(keys[x:y], prepend=np.uint64(0))), "counts": pack(counts[x:y])}
+            for x, y in zip(cuts[:-1], cuts[1:])]
+
+
 def _send(order: int, ranges: int):
     """Each chunk's distinct n-grams and their training counts, one row per range of keys."""
 
@@ -111,39 +140,58 @@ def _send(order: int, ranges: int):
                 train = np.repeat(~np.array(row["held_out"], bool), lengths)
                 rows = []
                 for n, (keys, index) in enumerate(zip(grams.keys, grams.index), 1):
-                    counts = np.bincount(index[train & (index >= 0)], minlength=len(keys))
-                    where = _range_of(keys, ranges)
-                    cuts = np.flatnonzero(np.r_[True, np.diff(where) > 0, True]) if len(keys) else []
-                    for x, y in zip(cuts[:-1], cuts[1:]):
-                        rows.append((n, int(where[x]), row["chunk"], pack(np.diff(keys[x:y], prepend=np.uint64(0))), pack(counts[x:y])))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()])],
-                                                 names=["n", "range", "chunk", "keys", "counts"])
+                    rows += _by_range(n, keys, np.bincount(index[train & (index >= 0)], minlength=len(keys)), row["chunk"], ranges)
+                yield pa.RecordBatch.from_pylist(rows, _SENT)
 
     return run
 
 
+def _send_followers(order: int, ranges: int):
+    """Each chunk's histories, with the followers that it was the first to send."""
+
+    def run(chunks: pa.Table, totals: pa.Table) -> pa.Table:
+        row = chunks.to_pylist()[0]
+        grams, _ = _opened(row, order)
+        rows = []
+        for n, first in enumerate(_received(totals, "first", order)[1:], 2):
+            counts = np.bincount(grams.history(n)[first > 0], minlength=len(grams.keys[n - 2]))
+            rows += _by_range(n - 1, grams.keys[n - 2], counts, row["chunk"], ranges)
+        return pa.Table.from_pylist(rows, _SENT)
+
+    return run
+
+
+def _received(totals: pa.Table, column: str, levels: int) -> list[np.ndarray]:
+    """What a chunk got back for its n-grams of each length, in the order of their keys."""
+    parts = sorted(zip(*(totals.column(c).to_pylist() for c in ("n", "range", column))), key=lambda p: p[:2])
+    none = np.zeros(0, np.uint64)  # short texts may hold no n-gram of the full order
+    return [np.concatenate([none, *(unpack(t) for m, _, t in parts if m == n)]).astype(np.int64) for n in range(1, levels + 1)]
+
+
 def _total(table: pa.Table) -> pa.Table:
-    """Corpus totals of one range of keys, in the order in which each chunk sent its keys."""
+    """Corpus totals of one range of keys, in the order in which each chunk sent its keys.
+
+    ``first`` marks each key with a total in just one of the chunks that sent it.
+    """
     keys = [np.cumsum(unpack(k), dtype=np.uint64) for k in table.column("keys").to_pylist()]
     counts = np.concatenate([unpack(c) for c in table.column("counts").to_pylist()])
-    _, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+    _, at, inverse = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
     totals = np.bincount(inverse, counts).astype(np.int64)
-    parts = np.split(totals[inverse], np.cumsum([len(k) for k in keys])[:-1])
+    first = np.zeros(len(inverse), np.int64)
+    first[at[totals > 0]] = 1
+    cuts = np.cumsum([len(k) for k in keys])[:-1]
     return pa.table({"n": table.column("n"), "range": table.column("range"), "chunk": table.column("chunk"),
-                     "totals": pa.array([pack(p) for p in parts], pa.binary()),
+                     "totals": pa.array([pack(p) for p in np.split(totals[inverse], cuts)], pa.binary()),
+                     "first": pa.array([pack(p) for p in np.split(first, cuts)], pa.binary()),
                      "known": pa.array([int((totals > 0).sum())] * len(keys), pa.int64()), "sum": pa.array([int(totals.sum())] * len(keys), pa.int64())})
 
 
 class BackoffAutomaton:
     """States 0 (no history) and one per seen n-gram shorter than the order."""
 
-    def __init__(self, grams: Ngrams, totals: list[np.ndarray], tokens: int, vocabulary: int, doubt: float):
+    def __init__(self, grams: Ngrams, totals: list[np.ndarray], followers: list[np.ndarray], tokens: int, vocabulary: int):
         order = len(totals)
-        example = []
-        for index, keys in zip(grams.index, grams.keys):
-            at = np.zeros(len(keys), np.int64)
-            at[index[index >= 0]] = np.flatnonzero(index >= 0)
-            example.append(at)
+        example = [grams.example(n) for n in range(1, order + 1)]
         self.words = int(grams.codes.max()) + 1
         chance = (totals[0] + 1) / (tokens + vocabulary + 1)
         self.unigram = np.full(self.words, np.log10(1 / (tokens + vocabulary + 1)))
@@ -161,14 +209,8 @@ class BackoffAutomaton:
         arcs, values, targets = [], [], []
         for n in range(2, order + 1):
             at, total = example[n - 1], totals[n - 1]
-            # A history that is END alone was counted where texts end, which is as often.
-            before = grams.index[n - 2][at - 1]
-            if n == 2:
-                by_word = np.full(self.words, -1)
-                by_word[grams.codes[example[0]]] = np.arange(len(example[0]))
-                before = by_word[grams.codes[at - 1]]
-            history = totals[n - 2][before]
-            spread = history.astype(float) ** doubt
+            before = grams.history(n)
+            history, spread = totals[n - 2][before], followers[n - 2][before]
             shorter = grams.index[n - 2][at]
             chance = (total + spread * chance[shorter]) / np.maximum(history + spread, 1)
             seen = total > 0
@@ -179,9 +221,9 @@ class BackoffAutomaton:
             targets.append(target[seen])
             if n < order:
                 self.fail[state_of[n - 1][seen]] = state_of[n - 2][shorter][seen]
-        for states, total in zip(state_of, totals):
+        for states, total, distinct in zip(state_of, totals, followers):
             seen = total > 0
-            spread = total[seen].astype(float) ** doubt
+            spread = np.maximum(distinct[seen], 1)  # nothing follows the end of a text
             self.weight[states[seen]] = np.log10(spread / (total[seen] + spread))
         arcs = np.concatenate(arcs) if arcs else np.zeros(0, np.int64)
         by = np.argsort(arcs)
@@ -231,18 +273,17 @@ class BackoffAutomaton:
         return np.bincount(owner, total, len(lengths))
 
 
-def _score(order: int, tokens: int, vocabulary: int, doubt: float):
+def _score(order: int, tokens: int, vocabulary: int):
     def run(chunks: pa.Table, totals: pa.Table) -> pa.Table:
         row = chunks.to_pylist()[0]
         grams, lengths = _opened(row, order)
-        parts = sorted(zip(*(totals.column(c).to_pylist() for c in ("n", "range", "totals"))), key=lambda p: p[:2])
-        none = np.zeros(0, np.uint64)  # short texts may hold no n-gram of the full order
-        counts = [np.concatenate([none, *(unpack(t) for m, _, t in parts if m == n)]).astype(np.int64) for n in range(1, order + 1)]
+        received = _received(totals, "totals", 2 * order - 1)
+        counts, followers = received[:order], received[order:]
         scored = grams.place > 0
         owner = within(np.r_[0, np.cumsum(lengths)])[scored]
         seen = counts[0][grams.index[0][scored]]
         base = np.bincount(owner, np.log10((seen + 1) / (tokens + vocabulary + 1)), len(lengths))
-        score = BackoffAutomaton(grams, counts, tokens, vocabulary, doubt).score(grams.codes, lengths, order)
+        score = BackoffAutomaton(grams, counts, followers, tokens, vocabulary).score(grams.codes, lengths, order)
         return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": pa.array(row["held_out"], pa.bool_()), "n_tokens": lengths - 1,
                          "n_known": np.bincount(owner, seen > 0, len(lengths)).astype(np.int64),
                          "train_tokens": np.full(len(lengths), tokens), "base_score": base, "score": score})
@@ -250,23 +291,30 @@ def _score(order: int, tokens: int, vocabulary: int, doubt: float):
     return run
 
 
-def score_texts(docs: DataFrame, held_out: Column, workspace: Workspace, order: int = 2, doubt: float = 1.25) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, workspace: Workspace, order: int = 2) -> DataFrame:
     """Learn from the rows of ``docs`` (doc_id, text) that are not ``held_out``, and score every row.
 
     A text's tokens are its words and one end; a null text is empty. A word's chance after a
     history seen c times mixes its share there with its chance after the shorter history, which
-    weighs c ** ``doubt`` against c: frequent histories say less about the next word. A word that
-    training lacks has the chance of a word seen once less. Repeated rows are scored each.
+    weighs as much as the history had distinct followers, against c (Witten and Bell, 1991). So
+    the more often a history is seen, the more its own followers count. A word that training
+    lacks has the chance of a word seen once less. Repeated rows are scored each.
     """
     chunks = workspace.save(_chunks(docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))), "chunks")
     words = chunks.agg(F.sum("words")).first()[0] or 0
     ranges = max(1, -(-words // RANGE_WORDS))
     sent = chunks.mapInArrow(_send(order, ranges), "n int, range long, chunk long, keys binary, counts binary")
-    totals = workspace.save(sent.groupBy("n", "range").applyInArrow(_total, "n int, range long, chunk long, totals binary, known long, sum long"), "totals")
+    schema = "n int, range long, chunk long, totals binary, first binary, known long, sum long"
+    totals = workspace.save(sent.groupBy("n", "range").applyInArrow(_total, schema), "totals")
     sums = totals.where("n = 1").groupBy("range").agg(F.first("known").alias("known"), F.first("sum").alias("sum"))
     vocabulary, tokens = (x or 0 for x in sums.agg(F.sum("known"), F.sum("sum")).first())
+    sent = chunks.groupBy("chunk").cogroup(totals.where("n > 1").groupBy("chunk")).applyInArrow(
+        _send_followers(order, ranges), "n int, range long, chunk long, keys binary, counts binary")
+    followers = sent.groupBy("n", "range").applyInArrow(_total, schema)
+    # Follower counts travel as further levels after those of the n-grams.
+    received = totals.union(followers.withColumn("n", F.col("n") + order)).select("n", "range", "chunk", "totals")
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return chunks.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(_score(order, tokens, vocabulary, doubt), schema)
+    return chunks.groupBy("chunk").cogroup(received.groupBy("chunk")).applyInArrow(_score(order, tokens, vocabulary), schema)
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from flowlab.llm.language_model import score_texts
 
-DOUBT = 1.25
-
 
 def _sequence(text):
     return ["END", *(text or "").encode().lower().split(), "END"]
@@ -26,6 +24,7 @@ def test_scores_match_brute_force(odd_docs, workspace, order):
         if r.doc_id is None or r.doc_id % 3 != 1:
             s = _sequence(r.text)
             grams.update(tuple(s[i - n : i + 1]) for i in range(1, len(s)) for n in range(order) if i >= n)
+    followers = Counter(g[:-1] for g in grams)
     words = {g: c for g, c in grams.items() if len(g) == 1}
     total, vocabulary = sum(words.values()), len(words)
 
@@ -35,17 +34,26 @@ def test_scores_match_brute_force(odd_docs, workspace, order):
         seen = grams[history]
         if not seen:
             return chance(history[1:], word)
-        return (grams[(*history, word)] + seen**DOUBT * chance(history[1:], word)) / (seen + seen**DOUBT)
+        return (grams[(*history, word)] + followers[history] * chance(history[1:], word)) / (seen + followers[history])
 
     def score(text, n):
         s = _sequence(text)
         return round(sum(math.log10(chance(tuple(s[max(0, i - n + 1) : i]), s[i])) for i in range(1, len(s))), 4)
 
-    got = score_texts(odd_docs, held_out, workspace, order, DOUBT).collect()
+    got = score_texts(odd_docs, held_out, workspace, order).collect()
     assert {r.train_tokens for r in got} == {total}
     assert Counter((r.doc_id, r.n_tokens, round(r.base_score, 4), round(r.score, 4)) for r in got) == Counter(
         (r.doc_id, len(_sequence(r.text)) - 1, score(r.text, 1), score(r.text, order)) for r in rows)
 
 
+def test_frequent_histories_count_more(docs, workspace):
+    """A word that always follows another is the surer, the more often both were seen."""
+    scores = []
+    for n in (10, 3000):
+        got = score_texts(docs(["salt pepper"] * n), F.col("doc_id") == 0, workspace).where("held_out").first()
+        scores.append(got.score)
+    assert scores[0] < scores[1] and scores[1] > 3 * math.log10(0.99)
+
+
 def test_empty_table(docs, workspace):
     assert score_texts(docs([]), F.lit(False), workspace).count() == 0
