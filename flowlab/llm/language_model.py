@@ -291,7 +291,7 @@ def _score(order: int, tokens: int, vocabulary: int):
     return run
 
 
-def score_texts(docs: DataFrame, held_out: Column, workspace: Workspace, order: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, workspace: Workspace, order: int = 3) -> DataFrame:
     """Learn from the rows of ``docs`` (doc_id, text) that are not ``held_out``, and score every row.
 
     A text's tokens are its words and one end; a null text is empty. A word's chance after a
