@@ -87,8 +87,8 @@ class Windows:
         found = rows.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.min("norm"), F.max("norm"), *limits).collect()
         self.number = np.array([w[0] for w in found], np.int64)
         self.pieces = np.array([-(-w[1] // PIECE) for w in found], np.int64)
-        table = np.array([w[2:] for w in found], np.float64).reshape(len(found), -1)
-        self.norms, self.angles = table[:, :2].T, table[:, 2:].reshape(len(found), 2, -1)
+        table = np.array([w[2:] for w in found], np.float64).reshape(len(found), 2 + 2 * directions)
+        self.norms, self.angles = table[:, :2].T, table[:, 2:].reshape(len(found), 2, directions)
 
     def bounds(self, norm: float, angles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Least and greatest score that rows of each window can have with one anchor, rounded outwards."""
