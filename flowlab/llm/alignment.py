@@ -1,9 +1,9 @@
 """Line up the tokens of two tokenizers over the same texts.
 
 Tokenizer A is a byte-level BPE file of the tokenizers library, B a sentencepiece model. Both
-report where in the text a token ends. Ends that they report alike cut a text coarsely. A token
-that holds part of a character reports the whole character, so pieces with several tokens on both
-sides are cut again by the bytes that the tokens stand for.
+report where in the text a token ends, and the text is cut where both end together. A token that
+holds part of a character reports the whole character, so words with such characters are cut by the
+bytes that their tokens stand for.
 
 Neither tokenizer joins a word with the blank after it. Texts are therefore cut before single
 blanks, and each worker aligns a distinct word once. How often two ids end together is counted over
@@ -14,10 +14,9 @@ from __future__ import annotations
 
 import os
 import re
-from bisect import bisect_right
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +29,8 @@ from flowlab.llm.words import text_slices
 from flowlab.llm.workspace import Workspace
 from flowlab.sources.tables import read_table
 
-CHUNK_BYTES = 8_000_000
-MOST_CHARACTERS = 50_000_000  # of the words that a worker remembers
+CHUNK_BYTES = 4_000_000
+MOST_CHARACTERS = 30_000_000  # of the words that a worker remembers
 BLANK = "▁"  # stands for a space in sentencepiece vocabularies
 UNEVEN = re.compile(r"^ | (?=\s|$)")
 
@@ -71,10 +70,18 @@ class Aligner:
         self.a, self.b = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b)
         self.a.encode_special_tokens = True
         letters = byte_letters()
-        self.bytes_a = {i: bytes(letters[c] for c in t) for t, i in self.a.get_vocab(with_added_tokens=False).items()}
+        vocabulary = self.a.get_vocab(with_added_tokens=False)
+        self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.bytes_a[i] = bytes(letters[c] for c in token)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(BLANK, " ").encode() for i, p in enumerate(pieces)]
         self.by_word = not any(BLANK in p.lstrip(BLANK) for p in pieces)
+        self.lengths = [np.array([len(t) for t in table]) for table in (self.bytes_a, self.bytes_b)]
+        self.whole = [np.array([_is_text(t) for t in table]) for table in (self.bytes_a, self.bytes_b)]
+        self.ids = max(len(self.bytes_a), len(self.bytes_b))
+        self.names = [f"{i}{end}" for end in ",|;" for i in range(self.ids)]
+        self.widths = np.array([len(n) for n in self.names])
         self.clear()
 
     def clear(self) -> None:
@@ -82,64 +89,76 @@ class Aligner:
         self.pair_number: dict[int, int] = {}
         self.characters = 0
         self.groups: list[str | None] = []  # None: the tokens do not spell the word
-        self.sizes: list[tuple[int, int]] = []  # tokens of A and of B
-        self.links: list[list[int]] = []  # numbers of the pairs that end together
-
-    def numbers(self, text: str) -> list[int]:
-        """The numbers of a text's words, in order. New words are aligned first."""
-        words = words_of(text) if self.by_word else [text]
-        found = list(map(self.number.get, words))
-        if None in found:
-            self._learn([w for w in dict.fromkeys(words) if w not in self.number])
-            found = list(map(self.number.get, words))
-        return found
+        # Flat arrays, since Python's garbage collector would walk through a list per word.
+        self.sizes = array("i")  # tokens of A and of B
+        self.links = array("i")  # numbers of the pairs that end together, word by word
+        self.n_links = array("i")
+
+    def numbers(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The numbers of each text's words, in order. New words are aligned first."""
+        words = [(words_of(t) if self.by_word else [t]) if t else [] for t in texts]
+        new, plain = set().union(*words) - self.number.keys(), []
+        for word in new:
+            if word[:1].isspace() or word[-1:] in ("", " ") or BLANK in word or not self.by_word:
+                self._learn([word])
+            else:
+                plain.append(word)
+        for start in range(0, len(plain), 10_000):
+            self._learn(plain[start : start + 10_000])
+        return [np.array(list(map(self.number.__getitem__, w)), np.int32) for w in words]
 
     def _learn(self, words: list[str]) -> None:
-        left = self.a.encode_batch([" " + w for w in words], add_special_tokens=False)
-        right = self.b.encode(words, return_type="proto", num_threads=1)
-        for word, a, b in zip(words, left, right):
-            groups = self._align(" " + word, a, b.pieces)
-            self.number[word] = len(self.groups)
-            self.characters += len(word) + 50
-            self.groups.append(groups and ";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups))
-            self.sizes.append((sum(len(x) for x, _ in groups), sum(len(y) for _, y in groups)) if groups else (0, 0))
-            pairs = [x[-1] << 32 | y[-1] for x, y in groups or ()]
-            self.links.append([self.pair_number.setdefault(p, len(self.pair_number)) for p in pairs])
-
-    def _align(self, text: str, a, b) -> list[tuple[list[int], list[int]]] | None:
-        raw, ids_a, ids_b = text.encode(), a.ids, [p.id for p in b]
-        ends_a = [end for _, end in a.offsets]
-        if len(raw) > len(text):
-            place = [0, *accumulate(len(c.encode()) for c in text)]
-            ends_a = [place[e] for e in ends_a]
-        ends_b = [p.end + 1 for p in b]  # B adds the leading blank itself
-        for i in range(len(b) - 2, -1, -1):
-            if b[i].begin == b[i].end:  # a byte of a character that a later token completes
-                ends_b[i] = ends_b[i + 1]
-        groups, at, i, j = [], 0, 0, 0
-        for end in sorted({*ends_a} & {*ends_b}):
-            to_i, to_j = bisect_right(ends_a, end), bisect_right(ends_b, end)
-            found = self._refine(raw[at:end], ids_a[i:to_i], ids_b[j:to_j])
-            if found is None:
-                return self._refine(raw, ids_a, ids_b)
-            groups += found
-            at, i, j = end, to_i, to_j
-        return groups if at == len(raw) and i == len(ids_a) and j == len(ids_b) else self._refine(raw, ids_a, ids_b)
-
-    def _refine(self, raw: bytes, a: list[int], b: list[int]) -> list[tuple[list[int], list[int]]] | None:
-        """Cut one piece by the bytes of its tokens; None if they do not spell it."""
-        bytes_a, bytes_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(bytes_a) != raw or b"".join(bytes_b) != raw:
-            return None
-        if len(a) == 1 or len(b) == 1:
-            return [(a, b)]
-        ends_a, ends_b = list(accumulate(map(len, bytes_a))), list(accumulate(map(len, bytes_b)))
-        groups, i, j = [], 0, 0
-        for end in sorted({*ends_a} & {*ends_b}):
-            to_i, to_j = bisect_right(ends_a, end), bisect_right(ends_b, end)
-            groups.append((a[i:to_i], b[j:to_j]))
-            i, j = to_i, to_j
-        return groups
+        """Align words that may stand in one text, a blank before each."""
+        text = " ".join(words)
+        raw, a, b = (" " + text).encode(), self.a.encode(" " + text, add_special_tokens=False), self.b.encode(text, return_type="proto").pieces
+        ids = [a.ids, [p.id for p in b]]
+        if any(b"".join(map(table.__getitem__, i)) != raw for table, i in zip((self.bytes_a, self.bytes_b), ids)):
+            if len(words) == 1:
+                self._remember(words, [None], np.zeros((1, 2), int), np.zeros(0, int), np.zeros(1, int))
+            else:
+                for word in words:
+                    self._learn([word])
+            return
+        characters = np.cumsum([0, *(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80)])  # characters begun before each byte
+        ids = [np.array(i, np.int64) for i in ids]
+        places = np.searchsorted(characters, [end for _, end in a.offsets], "right") - 1
+        ends = [self._refined(0, ids[0], places), self._refined(1, ids[1], np.array([p.end + 1 for p in b]))]  # B adds the first blank itself
+        shared = np.intersect1d(*ends, assume_unique=True)
+        word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        last = [np.searchsorted(e, shared) for e in ends]
+        sizes = np.stack([np.diff(np.searchsorted(e, word_ends, "right"), prepend=0) for e in ends], 1)
+        pairs, of_link = np.unique(ids[0][last[0]] << 32 | ids[1][last[1]], return_inverse=True)
+        numbers = np.array([self.pair_number.setdefault(p, len(self.pair_number)) for p in pairs.tolist()])
+        # All groups as one text: A's ids, then B's, each id with the mark that follows it.
+        marks = [np.zeros(len(i), np.int64) for i in ids]
+        for side in (0, 1):
+            marks[side][last[side]] = side + 1
+        side_of = np.repeat([0, 1], list(map(len, ids)))
+        by = np.lexsort((side_of, np.concatenate([np.searchsorted(shared, e) for e in ends])))
+        codes = np.concatenate([i + m * self.ids for i, m in zip(ids, marks)])[by]
+        joined = "".join(map(self.names.__getitem__, codes.tolist()))
+        cuts = np.r_[0, np.cumsum(self.widths[codes])[np.cumsum(sizes.sum(1)) - 1]].tolist()
+        groups = [joined[x : y - 1] for x, y in zip(cuts, cuts[1:])]
+        self._remember(words, groups, sizes, numbers[of_link], np.diff(np.searchsorted(shared, word_ends, "right"), prepend=0))
+
+    def _refined(self, side: int, ids: np.ndarray, reported: np.ndarray) -> np.ndarray:
+        """Reported ends; a token that holds part of a character ends where its bytes do."""
+        return np.where(self.whole[side][ids], reported, np.cumsum(self.lengths[side][ids]))
+
+    def _remember(self, words: list[str], groups: list, sizes: np.ndarray, links: np.ndarray, n_links: np.ndarray) -> None:
+        self.number.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
+        self.characters += sum(map(len, words)) + 50 * len(words)
+        self.groups += groups
+        for own, values in ((self.sizes, sizes), (self.links, links), (self.n_links, n_links)):
+            own.frombytes(values.astype(np.int32).tobytes())
+
+
+def _is_text(data: bytes) -> bool:
+    try:
+        data.decode()
+    except UnicodeDecodeError:
+        return False
+    return True
 
 
 @lru_cache(1)
@@ -154,19 +173,20 @@ _CHUNK = ("chunk long, doc_ids array<long>, words binary, lengths binary, groups
 def _chunks(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     """Texts packed by distinct words, with each distinct pair of ids and its number of links."""
 
-    def row(chunk: int, aligner: Aligner, doc_ids: list, texts: list[list[int]]) -> dict:
+    def row(chunk: int, aligner: Aligner, doc_ids: list, texts: list[np.ndarray]) -> dict:
         lengths = np.array([len(t) for t in texts])
-        words, inverse = np.unique(np.concatenate([np.array(t, np.int64) for t in texts]), return_inverse=True)
-        times, words = np.bincount(inverse, minlength=len(words)), words.tolist()
-        links = [aligner.links[w] for w in words]
-        n_links = np.array([len(x) for x in links], np.int64)
-        flat = np.array([p for x in links for p in x], np.int64)
-        used, pair = np.unique(flat, return_inverse=True)
+        words, inverse = np.unique(np.concatenate(texts), return_inverse=True)
+        times = np.bincount(inverse, minlength=len(words))
+        sizes, ends = np.array(aligner.sizes).reshape(-1, 2)[words], np.r_[0, np.cumsum(np.array(aligner.n_links))]
+        n_links = ends[words + 1] - ends[words]
+        place = np.repeat(ends[words] - np.cumsum(n_links) + n_links, n_links) + np.arange(n_links.sum())
+        used, pair = np.unique(np.array(aligner.links, np.int64)[place], return_inverse=True)
+        words = words.tolist()
         keys = np.fromiter(aligner.pair_number, np.int64, len(aligner.pair_number))[used]
         counts = np.bincount(pair, np.repeat(times, n_links), len(used)).astype(np.int64)
         return {"chunk": chunk, "doc_ids": doc_ids, "words": pack(inverse), "lengths": pack(lengths),
                 "groups": pa.compress("\n".join(aligner.groups[w] for w in words).encode(), "zstd", asbytes=True),
-                "sizes": pack(np.array([aligner.sizes[w] for w in words], np.int64).ravel()),
+                "sizes": pack(sizes.ravel()),
                 "links": pack(pair), "n_links": pack(n_links), "pairs": keys.tolist(), "counts": counts.tolist(),
                 "bytes": sum(len(aligner.groups[w]) + 1 for w in words)}
 
@@ -175,16 +195,15 @@ def _chunks(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
         doc_ids, texts, held = [], [], 0
         for b in batches:
             for start, to in text_slices(b.column("text"), CHUNK_BYTES // 4):
-                for doc_id, text in zip(*(b.column(c).slice(start, to - start).to_pylist() for c in ("doc_id", "text"))):
-                    found = aligner.numbers(text) if text else []
-                    doc_ids.append(doc_id)
-                    texts.append([] if None in map(aligner.groups.__getitem__, found) else found)
-                    held += len(text or "") + 20
-                    if held >= CHUNK_BYTES:
-                        yield _batch(row(chunk, aligner, doc_ids, texts))
-                        chunk, doc_ids, texts, held = chunk + 1, [], [], 0
-                        if aligner.characters > MOST_CHARACTERS:
-                            aligner.clear()
+                own = b.column("text").slice(start, to - start).to_pylist()
+                doc_ids += b.column("doc_id").slice(start, to - start).to_pylist()
+                texts += [found[:0] if None in map(aligner.groups.__getitem__, found.tolist()) else found for found in aligner.numbers(own)]
+                held += sum(len(t or "") + 20 for t in own)
+                if held >= CHUNK_BYTES:
+                    yield _batch(row(chunk, aligner, doc_ids, texts))
+                    chunk, doc_ids, texts, held = chunk + 1, [], [], 0
+                    if aligner.characters > MOST_CHARACTERS:
+                        aligner.clear()
         if doc_ids:
             yield _batch(row(chunk, aligner, doc_ids, texts))
 
