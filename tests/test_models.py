@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flowlab.operators import boosting
 from flowlab.operators import models as MD
 from flowlab.operators.boosting import BoostedTreesModel, BoostParams, train_boosted
 from flowlab.plans import training as T
@@ -82,6 +83,36 @@ def test_one_boosting_round_matches_brute_force(spark):
     assert np.isclose(model.gain_by_feature[feat], gain)
 
 
+@pytest.mark.parametrize("least_rows", [10_000, 40])
+def test_deep_tree_matches_brute_force(spark, monkeypatch, least_rows):
+    """Histograms derived from a sibling give the tree that a search over all rows of each node gives."""
+    monkeypatch.setattr(boosting, "LEAST_ROWS", least_rows)
+    rng = np.random.default_rng(8)
+    x = rng.integers(0, 12, size=(400, 4)).astype(float)
+    y = ((x[:, 0] * x[:, 2] > 30) ^ (x[:, 1] > 8) ^ (rng.random(400) < 0.05)).astype(int)
+    df = spark.createDataFrame([(i, *map(float, r), int(t)) for i, (r, t) in enumerate(zip(x, y))], "row_id long, a double, b double, c double, d double, y int")
+    model = train_boosted(df, ["a", "b", "c", "d"], "y", 2, BoostParams(rounds=1, max_depth=4))
+    p = y.mean()
+    g, h = p - y, np.full(len(y), p * (1 - p))
+    score = lambda rows: g[rows].sum() ** 2 / (h[rows].sum() + 1)
+    bins = model.bin_codes(x)
+
+    def check(node: int, rows: np.ndarray, depth: int) -> None:
+        feature, cut = model.feat[0][0][node], model.thr[0][0][node]
+        gains = [score(rows & (bins[:, j] <= t)) + score(rows & (bins[:, j] > t)) - score(rows) for j in range(4) for t in range(12)
+                 if min(h[rows & (bins[:, j] <= t)].sum(), h[rows & (bins[:, j] > t)].sum()) >= 1]
+        if depth == 4 or max(gains, default=0) <= 1e-9:
+            assert feature == -1
+            assert np.isclose(model.val[0][0][node], -0.1 * g[rows].sum() / (h[rows].sum() + 1))
+            return
+        left = rows & (bins[:, feature] <= cut)
+        assert np.isclose(score(left) + score(rows & ~left) - score(rows), max(gains))
+        check(2 * node + 1, left, depth + 1)
+        check(2 * node + 2, rows & ~left, depth + 1)
+
+    check(0, np.ones(400, bool), 0)
+
+
 @pytest.mark.parametrize("n_classes", [2, 4])
 def test_boosting_loss_falls_and_reloads(spark, tmp_path, n_classes):
     rng = np.random.default_rng(3)
@@ -95,7 +126,7 @@ def test_boosting_loss_falls_and_reloads(spark, tmp_path, n_classes):
     losses = []
     for r in (1, 6, 12):
         bins = model.bin_codes(x)
-        p = model.probabilities(model.raw_margins(bins, slice(0, r)))
+        p = model.probabilities(model.raw_margins(bins, model._arrays(slice(0, r))))
         losses.append(-np.mean(np.log(p[np.arange(len(y)), y] + 1e-15)))
     assert losses[0] > losses[1] > losses[2]
     scored = model.transform(df)
