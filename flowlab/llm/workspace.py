@@ -6,14 +6,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlab.session import scratch_dir
+from flowlab.session import scratch_dir, sql_conf
 
 
 class Workspace:
     """Saves tables below ``spark.checkpoint.dir`` and removes those no longer needed.
 
     A saved table cuts lineage: a lost executor costs the tasks it ran, not the steps
-    before the table. Only folders that this object wrote are ever removed.
+    before the table. The shuffle files behind it are then of no more use and are deleted at
+    once, not when Spark next collects garbage. Only folders that this object wrote are ever removed.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -25,7 +26,8 @@ class Workspace:
         """Write ``df`` and return it as read back. A name may be used again; each use has its own folder."""
         paths = self._written.setdefault(name, [])
         path = f"{self.root}/{name}-{uuid.uuid4().hex[:8]}"
-        df.write.option("compression", codec).parquet(path)
+        with sql_conf(self.spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            df.write.option("compression", codec).parquet(path)
         paths.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
