@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlab.operators.ordering import seeded_select
+from flowlab.functions.hashing import seeded_hash
+from flowlab.operators.joins import join_null_safe
+from flowlab.operators.ordering import hash_bucket, running_index, seeded_select
 from flowlab.operators.sampling import SEED, _dtype, _quota_frame, class_sizes
 
 
@@ -61,3 +63,22 @@ def split_validation(df: DataFrame, by: str, keys: Sequence[str], fraction: floa
                               held_out="validation", kept="train", salt="validation",
                               keep_single=keep_single)
     return carved.unionByName(rest)
+
+
+def split_keeping_copies(df: DataFrame, features: Sequence[str], by: str, fraction: float = 0.2, seed: int = SEED) -> DataFrame:
+    """Add ``copies`` (rows equal in all ``features``, itself included) and ``split``, the same for all copies of a row.
+
+    A group of copies counts for its lowest ``by``. Within each class, groups go to 'test' in a
+    seeded order as long as they fit into ``fraction`` of the class's rows, so the test share is
+    short of it by less than the largest group. NaN equals NaN, -0.0 equals 0.0 and null equals null.
+    """
+    features = list(features)
+    groups = df.groupBy(*features).agg(F.count(F.lit(1)).alias("copies"), F.min(by).alias("_class"))
+    groups = groups.withColumn("_h", seeded_hash(seed, "copies", *features))
+    # Distinct rows only: however many copies a group has, it is one row here.
+    ordered = running_index(groups, ["_class"], order=[F.col("_h"), *(F.col(c) for c in features)],
+                            first_key=F.struct("_h", *features), bucket=hash_bucket(F.col("_h")), sums=["copies"])
+    sizes = groups.groupBy("_class").agg(F.sum("copies").alias("_rows"))  # one row per class
+    ordered = join_null_safe(ordered, sizes, ["_class"])
+    split = F.when(F.col("copies_cum") <= F.col("_rows") * fraction, "test").otherwise("train")
+    return join_null_safe(df, ordered.select(*features, "copies", split.alias("split")), features)

@@ -86,3 +86,10 @@ def split_validation(spark: SparkSession, tables_dir: str, fraction: float = 0.2
     """A stratified 20% of prepared_flows' train rows relabelled 'validation'."""
     df = read_table(spark, tables_dir, "prepared_flows").select("row_id", "binary_label", "split")
     return SP.split_validation(df, "binary_label", ["row_id"], fraction)
+
+
+def split_keeping_copies(spark: SparkSession, tables_dir: str, fraction: float = 0.2) -> DataFrame:
+    """reduced_binary split 80/20 by class, with all copies of an oversampled row on the same side."""
+    df = read_table(spark, tables_dir, "reduced_binary")
+    features = [c for c in df.columns if c not in ("row_id", "binary_label")]
+    return SP.split_keeping_copies(df, features, "binary_label", fraction).select("row_id", "copies", "split")

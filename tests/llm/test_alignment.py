@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
@@ -24,10 +25,16 @@ def paths():
 
 
 def plain_groups(aligner, text):
-    """Tokens of the whole text, cut where the byte ends of both agree."""
-    a = aligner.a.encode(" " + text, add_special_tokens=False).ids if text else []
-    b = aligner.b.encode(text) if text else []
-    return (aligner._refine((" " + text).encode(), a, b) if text else None) or []
+    """Tokens of the whole text, cut where the bytes they stand for end together."""
+    if not text:
+        return []
+    sides = aligner.a.encode(" " + text, add_special_tokens=False).ids, aligner.b.encode(text)
+    spelt = [[table[i] for i in ids] for table, ids in zip((aligner.bytes_a, aligner.bytes_b), sides)]
+    if {b"".join(s) for s in spelt} != {(" " + text).encode()}:
+        return []
+    ends = [list(accumulate(map(len, s))) for s in spelt]
+    cuts = [0, *sorted({*ends[0]} & {*ends[1]})]
+    return [tuple([i for i, e in zip(ids, at) if low < e <= high] for ids, at in zip(sides, ends)) for low, high in zip(cuts, cuts[1:])]
 
 
 def test_texts_match_plain_model(spark, docs, workspace, paths, monkeypatch):

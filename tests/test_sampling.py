@@ -104,3 +104,30 @@ def test_tiny_class_drawn_often_beside_a_large_one(spark):
         F.count(F.lit(1)).alias("n"), F.countDistinct("id").alias("rows"), F.countDistinct("draw_no").alias("draws")).collect()}
     assert counts["a"] == (50_000, 2, 50_000)
     assert counts["b"][0] == counts["b"][2] == 6_000 and counts["b"][1] > 3_000
+
+
+def test_copies_stay_on_one_side(spark):
+    """Groups of very unequal size, with features that are null, NaN or a negative zero."""
+    rows = [(float(i % 37), None if i % 37 == 5 else 1.0, i % 2) for i in range(600)]
+    rows += [(float("nan"), 0.0, 1), (float("nan"), -0.0, 1)] * 20 + [(1000.0 + i, 1.0, 1) for i in range(300)]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "row_id long, a double, b double, label int")
+    got = SP.split_keeping_copies(df.repartition(7), ["a", "b"], "label").collect()
+    groups = {}
+    for r in got:
+        groups.setdefault((str(r.a), str(abs(r.b)) if r.b is not None else None), []).append(r)
+    assert len(got) == len(rows)
+    for group in groups.values():
+        assert {(r.copies, r.split) for r in group} == {(len(group), group[0].split)}
+    for label in (0, 1):
+        own = [g for g in groups.values() if min(r.label for r in g) == label]
+        total, test = sum(map(len, own)), sum(len(g) for g in own if g[0].split == "test")
+        assert abs(test - 0.2 * total) < max(map(len, own))
+    again = SP.split_keeping_copies(df.orderBy(F.desc("row_id")).coalesce(1), ["a", "b"], "label").collect()
+    assert {(r.row_id, r.split) for r in got} == {(r.row_id, r.split) for r in again}
+
+
+def test_split_keeping_copies_job(spark, sf_dir):
+    got = {r.row_id: r for r in P.split_keeping_copies(spark, sf_dir).collect()}
+    df = spark.read.parquet(f"{sf_dir}/reduced_binary.parquet").toPandas()
+    size = df.groupby([f"pc{i}" for i in range(1, 21)])["row_id"].transform("size")
+    assert {i: r.copies for i, r in got.items()} == dict(zip(df.row_id, size))
