@@ -244,8 +244,9 @@ class KMeansModel:
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str], k: int, seed: int = 42,
             max_iter: int = 300) -> "KMeansModel":
-        """MLlib k-means (k-means|| start, seed), then Lloyd steps until no centroid
-        moves, so each centroid is exactly the mean of the rows nearest to it."""
+        """MLlib k-means (k-means|| start, seed), then Lloyd steps until no centroid moves by more
+        than rounding, so each centroid is the mean of the rows nearest to it. Both together
+        take at most ``max_iter`` steps."""
         from pyspark.ml.clustering import KMeans
         from pyspark.ml.feature import VectorAssembler
 
@@ -253,13 +254,16 @@ class KMeansModel:
         vec = VectorAssembler(inputCols=list(features), outputCol="_v").transform(pts)
         km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_v", tol=1e-9).fit(vec)
         centers = np.array([c for c in km.clusterCenters()], dtype=float)
-        for _ in range(max_iter):
+        scale = np.abs(centers).max(initial=0.0)
+        for _ in range(max_iter - km.summary.numIter):
             counts, sums = cluster_sums(pts, features, centers)
             live = counts > 0
             new = sums[live] / counts[live, None]
-            if new.shape == centers.shape and np.array_equal(new, centers):
-                break
+            # Sums vary in their last digits with the order in which tasks end.
+            settled = new.shape == centers.shape and np.allclose(new, centers, rtol=0, atol=1e-12 * scale)
             centers = new
+            if settled:
+                break
         pts.unpersist()
         order = sorted(range(len(centers)), key=lambda j: tuple(centers[j]))
         return cls(features, centers[order])

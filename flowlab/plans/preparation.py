@@ -118,9 +118,11 @@ def prepare_reduced(spark: SparkSession, tables_dir: str, out_dir: str | None =
         return _prepare_reduced(spark, tables_dir, out_dir, components, cap)
 
 
-def _prepare_reduced(spark, tables_dir, out_dir, components, cap):
-    checkpoint_root(spark)
-    flows = read_table(spark, tables_dir, "flow_records")
+def complete_flows(flows: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
+    """Distinct rows in which every column is present and finite, identifiers too, with trimmed labels.
+
+    Also returns the columns other than the label, and those of them that are numeric throughout.
+    """
     cols = [c for c in flows.columns if c != "label"]
     texts = C.text_columns(flows)
     # Every column but the label must be present and finite (identifiers too);
@@ -132,6 +134,12 @@ def _prepare_reduced(spark, tables_dir, out_dir, components, cap):
                             for c in cols], F.col("label"))
     clean = parsed.na.drop("any").dropDuplicates()
     clean = clean.withColumn("label", normalize_label(F.col("label"))).checkpoint(eager=True)
+    return clean, cols, features
+
+
+def _prepare_reduced(spark, tables_dir, out_dir, components, cap):
+    checkpoint_root(spark)
+    clean, cols, features = complete_flows(read_table(spark, tables_dir, "flow_records"))
     dictionary = L.class_dictionary(clean.select("label")).persist()
     clean = L.encode_labels(clean, dictionary, "label")
     clean = clean.withColumn("binary_label", L.binary_label("label", case_sensitive=False))

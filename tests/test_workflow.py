@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlab.operators import clean as C
+from flowlab.operators.boosting import BoostParams
 from flowlab.operators.features import StandardScalerModel
 from flowlab.operators.models import SparkPipelineClassifier
 from flowlab.plans import preparation, training, workflow
@@ -79,3 +80,20 @@ def test_unseen_captures(spark, sf_dir):
         r["capture_file"]: (r["n"], r["a"]) for r in sizes.collect()}
     wrong = sum(r["attack_rows"] - r["detected"] + r["false_alarms"] for r in rows.values())
     assert wrong <= 0.15 * sum(r["rows"] for r in rows.values())
+
+
+def test_reduced_sets_feed_their_models(spark, sf_dir, tmp_path):
+    got = {(r.task, r.split): r for r in workflow.train_reduced_from_flows(spark, sf_dir, str(tmp_path), BoostParams(rounds=6, max_depth=4, learning_rate=0.5)).collect()}
+    assert len(got) == 4
+    assert got["binary", "test"].accuracy >= 0.85 and got["multiclass", "test"].accuracy >= 0.75
+    for task, label in (("binary", "binary_label"), ("multiclass", "class_id")):
+        rows = spark.read.parquet(f"{tmp_path}/{task}/rows").toPandas()
+        assert rows.row_id.is_unique
+        sizes = rows.split.value_counts()
+        assert (sizes["train"], sizes["test"]) == (got[task, "train"].rows, got[task, "test"].rows)
+        assert sizes["test"] == math.ceil(0.2 * len(rows))
+        assert (rows.copies[rows.split == "test"] == 0).all()
+        if task == "binary":
+            attacks = rows.binary_label.sum()
+            assert len(rows) - attacks == math.floor(1.2 * attacks)
+            assert rows[rows.split == "train"].groupby(label).copies.sum().nunique() == 1
