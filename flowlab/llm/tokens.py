@@ -16,6 +16,7 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -135,6 +136,8 @@ class WordTokenizer:
         first, second, both, self.separator = (self._ids(t) for t in ("a", "b", "A \n b", SEPARATOR))
         self.by_word = list(both) == [*first, *second] and len(self.separator) == 1
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        # These strings are matched before letters are lower-cased, so that case matters in them.
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.most_words = most_words
         self._clear()
 
@@ -174,6 +177,19 @@ class WordTokenizer:
         if not self.by_word:
             found = [self._ids(t or "") for t in texts.to_pylist()]
             return np.concatenate(found).astype(self.dtype), np.array([len(x) for x in found], np.int64)
+        special = np.zeros(len(texts), bool)
+        for token in self.special:
+            special |= pc.fill_null(pc.match_substring(texts, token, ignore_case=True), False).to_numpy(zero_copy_only=False)
+        if not special.any():
+            return self._encode_words(texts)
+        ids, lengths = self._encode_words(pc.if_else(pa.array(special), "", texts))
+        at = np.flatnonzero(special)
+        whole = [self._ids(texts[i].as_py()).astype(self.dtype) for i in at.tolist()]
+        first, *rest = np.split(ids, np.cumsum(lengths)[at])
+        lengths[at] = [len(w) for w in whole]
+        return np.concatenate([first, *(x for pair in zip(whole, rest) for x in pair)]), lengths
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(texts)
         words, bounds = word_hashes(data, offsets)
         distinct, example, inverse = np.unique(words, return_index=True, return_inverse=True)

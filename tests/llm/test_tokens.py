@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from flowlab.llm import tokens
@@ -63,3 +64,13 @@ def test_empty_table_gives_an_empty_file(spark, docs, workspace):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokens.write_token_file(docs([]), f"{workspace.root}/file", path, 1, workspace)
     assert tokens.read_token_file(spark, f"{workspace.root}/file").count() == 0
+
+
+def test_case_counts_in_special_tokens():
+    """Made-up texts with special tokens in either case, alone and inside words, after each other had been seen."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["<|endoftext|> end", "<|ENDOFTEXT|> end", "plain End", None, "x<|EndOfText|>y <|startoftext|>", "", "<|endoftext|>"]
+    ids, lengths = tokens.WordTokenizer(path).encode(pa.array(texts))
+    plain = Tokenizer.from_file(path)
+    expected = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == expected
