@@ -86,6 +86,7 @@ def near_duplicate_vectors(vectors: DataFrame, workspace: Workspace, cosine: flo
     Equal vectors are one class and are compared once. Vectors that are null, zero, or hold a
     null or non-finite component are linked with nothing, as are vectors of different lengths.
     """
+    vectors = vectors.select("vec_id", "embedding")  # other columns may have any name
     kind = vectors.schema["embedding"].dataType.elementType.simpleString()
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0)

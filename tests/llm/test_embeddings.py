@@ -12,8 +12,8 @@ def test_links_match_brute_force(spark, workspace):
     centres = rng.standard_normal((40, 16))
     x = np.concatenate([centres + s * rng.standard_normal((40, 16)) for s in (0, 0.1, 0.2, 0.3)] + [centres[:1]] * 5)
     odd = [None, [], [0.0] * 16, [1.0, None] + [0.0] * 14, [float("nan")] * 16, [float("inf")] + [1.0] * 15, [1e300] * 16]
-    rows = [(i, v.tolist(), "x", 1) for i, v in enumerate(x)] + [(1000 + i, v, None, None) for i, v in enumerate(odd)]
-    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, node string, copies int")
+    rows = [(i, v.tolist(), "x", 1, 5) for i, v in enumerate(x)] + [(1000 + i, v, None, None, None) for i, v in enumerate(odd)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, node string, copies int, component_id long")
     got = {r.vec_id: r for r in near_duplicate_vectors(table, workspace, missed=1e-6).collect()}
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     linked = unit @ unit.T >= 0.9
