@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from flowlab.operators import metrics as M
 from flowlab.operators import models as MD
 from flowlab.operators import splitting as SP
+from flowlab.operators.attention import mean_masks, train_attentive
 from flowlab.operators.boosting import BoostParams, train_boosted
 from flowlab.operators.features import feature_columns
 from flowlab.operators.neural import train_neural
@@ -358,6 +359,30 @@ def train_evaluate_neural_multiclass(spark: SparkSession, tables_dir: str, out_d
             spark, m, rows.where(F.col("split") == "test"), COMPONENTS, "class_id"), out_dir)
 
 
+def train_attention_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train a network that picks its features by attention; return each feature's mean weight per step.
+
+    A random fifth of the rows is held out as test and a fifth of the others stops the training. The
+    model, the test accuracy, the confusion matrix and every test row's masks are written.
+    """
+    out = _out(spark, out_dir, "attention")
+    rows = read_table(spark, tables_dir, "reduced_multiclass").withColumn("class_id", F.col("multiclass_label").cast("int"))
+    df = SP.split_random(rows, ["row_id"], 0.2).persist()
+    others = SP.split_random(df.where(F.col("split") == "train").drop("split"), ["row_id"], 0.2, salt="validation").persist()
+    model = train_attentive(others.where(F.col("split") == "train"), others.where(F.col("split") == "test"), COMPONENTS, "class_id",
+                            _n_outputs(df, "class_id"))
+    model.save(f"{out}/model")
+    test = df.where(F.col("split") == "test")
+    _write(model.transform(test).select("row_id", "split", "class_id", "prediction"), f"{out}/predictions")
+    scored = spark.read.parquet(f"{out}/predictions")
+    _write(multiclass_report(scored), f"{out}/report")
+    _write(M.confusion_matrix(scored, ["split"], "class_id", "prediction"), f"{out}/confusion_matrix")
+    _write(model.masks(test, ["row_id"]), f"{out}/masks")
+    others.unpersist()
+    df.unpersist()
+    return mean_masks(spark.read.parquet(f"{out}/masks"), COMPONENTS)
+
+
 def model_fit_times(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                     binary_boost: BoostParams = BINARY_BOOST, multi_boost: BoostParams = MULTI_BOOST) -> DataFrame:
     """Train every binary and multiclass model with its job's settings; return how long each took
