@@ -23,15 +23,17 @@ from flowlab.llm.near_duplicates import shingle_set
 from flowlab.llm.words import text_bytes, text_slices, within, word_hashes
 from flowlab.sources.tables import read_table
 
-SHINGLE = 5  # words per run; shorter items cannot be told from ordinary text and are not searched
+SHINGLE = 5  # words per run; an item of fewer words is one run
 INDEX_ITEMS = 512  # items per index
 ITEM_BLOCK = 16  # items that share one upper bound
-PASS_ITEMS = 20_000  # items that one pass over the documents searches for
+SHORTEST_STRIDE = 32  # words between the starts of two passages, where all items are shorter
+PASS_BYTES = 16_000_000  # text of the items that one pass over the documents searches for; an index takes about twice that
 
 
 @dataclass
 class Item:
     item_id: int
+    run: int  # words per run
     shingles: np.ndarray
     parts: list[np.ndarray]  # distinct words of the question and of the answer
 
@@ -46,46 +48,68 @@ def question_and_answer(text: str) -> list[str]:
     return [p for p in (text[:cut], text[cut:]) if p.strip()]
 
 
+class Postings:
+    """For each term, the places where it has a weight; as large as the number of such places."""
+
+    def __init__(self, terms: int, term: np.ndarray, place: np.ndarray, weight: np.ndarray):
+        self.ends = np.r_[0, np.cumsum(np.bincount(term, minlength=terms))]
+        order = np.argsort(term, kind="stable")
+        self.place, self.weight = place[order].astype(np.int32), weight[order].astype(np.float32)
+
+    def scores(self, terms: np.ndarray, places: int) -> np.ndarray:
+        """Sum of the weights of ``terms`` at every place."""
+        n = self.ends[terms + 1] - self.ends[terms]
+        at = np.repeat(self.ends[terms] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.bincount(self.place[at], self.weight[at], places)
+
+
 class ItemIndex:
-    """BM25 weights of up to ``INDEX_ITEMS`` items, each scaled so that the item itself scores 1."""
+    """Inverted index of up to ``INDEX_ITEMS`` items by BM25, each scaled so that the item itself scores 1."""
 
     def __init__(self, texts: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75):
         # Items that start alike stand together, which keeps the bounds of their blocks low.
         texts = sorted(texts, key=lambda t: t[1])
         words = [_hashes(t) for _, t in texts]
-        self.longest = max(map(len, words))
-        self.items = [Item(i, shingle_set(w, SHINGLE), [np.unique(_hashes(p)) for p in question_and_answer(t)]) for (i, t), w in zip(texts, words)]
+        lengths = np.array([len(w) for w in words])
+        self.longest = max(int(lengths.max()), SHORTEST_STRIDE)
+        self.items = [Item(i, min(SHINGLE, len(w)), shingle_set(w, SHINGLE), [np.unique(_hashes(p)) for p in question_and_answer(t)])
+                      for (i, t), w in zip(texts, words)]
         self.terms, term = np.unique(np.concatenate(words), return_inverse=True)
-        columns = -(-len(words) // ITEM_BLOCK) * ITEM_BLOCK
-        count = np.zeros((len(self.terms), columns), np.float32)
-        np.add.at(count, (term, np.repeat(np.arange(len(words)), [len(w) for w in words])), 1)
-        found = (count > 0).sum(1)
-        length = np.maximum(count.sum(0), 1)
-        weight = np.log1p((len(words) - found + 0.5) / (found + 0.5))[:, None] * count * (k1 + 1) / (count + k1 * (1 - b + b * length / length[: len(words)].mean()))
-        self.weight = (weight / np.maximum(weight.sum(0), 1e-9)).astype(np.float32)
-        self.block_bound = self.weight.reshape(len(self.terms), -1, ITEM_BLOCK).max(2)
-        self.bound = self.block_bound.max(1)
+        n = len(words)
+        key, count = np.unique(term * n + np.repeat(np.arange(n), lengths), return_counts=True)
+        term, item = key // n, key % n
+        found = np.bincount(term)[term]
+        weight = np.log1p((n - found + 0.5) / (found + 0.5)) * count * (k1 + 1) / (count + k1 * (1 - b + b * lengths[item] / lengths.mean()))
+        weight /= np.bincount(item, weight)[item]
+        self.postings = Postings(len(self.terms), term, item, weight)
+        self.blocks = -(-n // ITEM_BLOCK)
+        key, own = np.unique(term * self.blocks + item // ITEM_BLOCK, return_inverse=True)
+        highest = np.zeros(len(key))
+        np.maximum.at(highest, own, weight)
+        self.block_bounds = Postings(len(self.terms), key // self.blocks, key % self.blocks, highest)
+        self.bound = np.zeros(len(self.terms))
+        np.maximum.at(self.bound, term, weight)
 
     def search(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray, threshold: float) -> Iterator[tuple[int, int]]:
         """(passage, item) pairs that score at least ``threshold``; passage i is words[starts[i]:ends[i]]."""
         term = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
         known = self.terms[term] == words
-        reach = np.r_[0, np.cumsum(np.where(known, self.bound[term], 0), dtype=np.float64)]
-        for p in np.flatnonzero(reach[ends] - reach[starts] >= threshold - 1e-6):
-            own = term[starts[p] : ends[p]][known[starts[p] : ends[p]]]
-            own = np.unique(own)
-            if self.bound[own].sum() < threshold - 1e-6:
+        reach = np.r_[0, np.cumsum(np.where(known, self.bound[term], 0))]
+        least = threshold - 1e-5  # weights are rounded
+        for p in np.flatnonzero(reach[ends] - reach[starts] >= least):
+            own = np.unique(term[starts[p] : ends[p]][known[starts[p] : ends[p]]])
+            if self.bound[own].sum() < least:
                 continue
-            for block in np.flatnonzero(self.block_bound[own].sum(0) >= threshold - 1e-6):
-                score = self.weight[own, block * ITEM_BLOCK : (block + 1) * ITEM_BLOCK].sum(0)
-                for item in np.flatnonzero(score >= threshold - 1e-6):
-                    yield int(p), int(block * ITEM_BLOCK + item)
+            open_blocks = self.block_bounds.scores(own, self.blocks) >= least
+            if open_blocks.any():
+                score = self.postings.scores(own, len(self.items))
+                yield from ((int(p), int(i)) for i in np.flatnonzero(score >= least) if open_blocks[i // ITEM_BLOCK])
 
 
 def _indexes(benchmark: DataFrame) -> Iterator[list[ItemIndex]]:
-    """Indexes of at most about ``PASS_ITEMS`` items at a time, so that their size is bounded."""
-    items = benchmark.where(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) >= SHINGLE).select("item_id", "text")
-    passes = -(-items.count() // PASS_ITEMS)
+    """Indexes of about ``PASS_BYTES`` of items at a time, so that their size is bounded."""
+    items = benchmark.where(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) > 0).select("item_id", "text")
+    passes = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES)
     for n in range(passes):
         part = [tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == n).collect()]
         part.sort(key=lambda r: r[1])
@@ -103,13 +127,15 @@ def _leaks(texts: pa.Array, indexes: list[ItemIndex], threshold: float, overlap:
             starts = bounds[owner] + (np.arange(len(owner)) - (np.cumsum(pieces) - pieces)[owner]) * stride
             ends = np.minimum(starts + 2 * stride, bounds[owner + 1])
             best: dict[tuple[int, int], float] = {}
-            last, shingles = -1, None
+            last, shingles = -1, {}
             for p, i in index.search(words, starts, ends, threshold):
                 passage = words[starts[p] : ends[p]]
-                if p != last:
-                    last, shingles = p, shingle_set(passage, SHINGLE)
                 item = index.items[i]
-                share = np.isin(item.shingles, shingles).mean()
+                if p != last:
+                    last, shingles = p, {}
+                if item.run not in shingles:
+                    shingles[item.run] = shingle_set(passage, item.run)
+                share = np.isin(item.shingles, shingles[item.run]).mean()
                 if share >= overlap and all(np.isin(part, passage).mean() >= 0.5 for part in item.parts):
                     key = (a + int(owner[p]), item.item_id)
                     best[key] = max(best.get(key, 0), float(share))
@@ -121,8 +147,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float =
 
     An item is retrieved when a passage reaches ``threshold`` of the BM25 score that the item has
     with itself. It counts as contained when ``overlap`` of its five-word runs stand in the passage,
-    and half of the words of both its question and its answer. Null texts and items of fewer than
-    five words match nothing; repeated rows are reported each.
+    and half of the words of both its question and its answer. An item of fewer than five words is
+    contained when all its words stand in a row. Null texts and items without words match nothing;
+    repeated rows are reported each.
     """
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, overlap double")
     for indexes in _indexes(benchmark):
