@@ -102,30 +102,23 @@ def fingerprints(docs: DataFrame, size: int) -> DataFrame:
         run, "doc_id long, n_shingles long, sum long, sum2 long, buckets array<long>, sketch binary")
 
 
-def _full_sets(docs: DataFrame, size: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            sets = [s.tobytes() for s in _shingle_sets(b.column("text"), size)]
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles binary")
+def _with_similarity(pairs: DataFrame, size: int) -> DataFrame:
+    """Replace the texts of each pair by the exact ``common`` and ``total`` shingles of their sets.
 
-
-def _with_similarity(pairs: DataFrame) -> DataFrame:
-    """Replace the sets of each pair by their exact ``common`` and ``total`` shingles."""
+    Texts travel, not shingle sets: they are shorter and compress well.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             common, total = [], []
-            for x, y in zip(b.column("shingles_a"), b.column("shingles_b")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            for x, y in zip(_shingle_sets(b.column("text_a"), size), _shingle_sets(b.column("text_b"), size)):
                 both = np.sort(np.concatenate([x, y]), kind="stable")
                 common.append(int((both[1:] == both[:-1]).sum()))
                 total.append(len(both) - common[-1])
             yield pa.RecordBatch.from_arrays([b.column("a"), b.column("b"), pa.array(common, pa.int64()), pa.array(total, pa.int64())],
                                              names=["a", "b", "common", "total"])
 
-    return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(run, "a long, b long, common long, total long")
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long, common long, total long")
 
 
 def _blocks(rows: DataFrame, group: str, part: str, workspace: Workspace, name: str) -> DataFrame:
@@ -172,13 +165,12 @@ def _likely_across(agreement: int):
     return run
 
 
-def _links_across(similarity: int):
+def _links_across(similarity: int, size: int):
     """Compare the stray documents of a block with all its documents; one link per stray and component."""
 
     def run(table: pa.Table) -> pa.Table:
-        rows = table.to_pydict()
-        sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
-        fine, nodes, stray = np.array(rows["fine"]), np.array(rows["node"]), np.array(rows["stray"])
+        fine, nodes, stray = (table.column(c).to_numpy() for c in ("fine", "node", "stray"))
+        sets = [s for texts in table.column("text").chunks for s in _shingle_sets(texts, size)]
         index, strays = np.flatnonzero(~stray), np.flatnonzero(stray)
         found = []
         if len(index) and len(strays):
@@ -220,15 +212,17 @@ def near_duplicates(docs: DataFrame, workspace: Workspace, shingle_words: int =
     pairs = members.join(centres, "bucket").where("node <> centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
     pairs = workspace.save(pairs.distinct(), "pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = workspace.save(_full_sets(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"), shingle_words), "sets")
-    side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"shingles_{x}"))
-    compared = workspace.save(_with_similarity(pairs.join(side("a"), "a").join(side("b"), "b")), "compared")
+    texts = workspace.save(docs.select(F.col("doc_id").cast("long"), "text").join(involved, "doc_id", "left_semi"), "texts")
+    side = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
+    compared = workspace.save(_with_similarity(pairs.join(side("a"), "a").join(side("b"), "b"), shingle_words), "compared") \
+        .where("common > 0")
+    workspace.remove("pairs")
     links = compared.where(F.col("common") * 100 >= F.col("total") * similarity).select("a", "b")
     near = compared.where(F.col("common") * 100 >= F.col("total") * NEIGHBOURS).select("a", "b")
 
     coarse = connected_components(near, workspace, "coarse").withColumnRenamed("component", "coarse")
     fine = connected_components(links, workspace, "fine").withColumnRenamed("component", "fine")
-    coarse = workspace.save(sets.select(F.col("doc_id").alias("node")).distinct().join(coarse, "node", "left")
+    coarse = workspace.save(texts.select(F.col("doc_id").alias("node")).distinct().join(coarse, "node", "left")
                             .withColumn("coarse", F.coalesce("coarse", "node")), "coarse")
     seats = members.join(centres, "bucket").where("node <> centre").select("node", "bucket").join(coarse, "node")
     mixed = workspace.save(_blocks(seats, "bucket", "coarse", workspace, "mixed"), "seats")
@@ -239,13 +233,13 @@ def near_duplicates(docs: DataFrame, workspace: Workspace, shingle_words: int =
     coarse = coarse.join(wider, "coarse", "left").select("node", F.coalesce("component", "coarse").alias("coarse"))
 
     placed = workspace.save(coarse.join(fine, "node", "left").withColumn("fine", F.coalesce("fine", "node")), "placed")
-    blocks = _blocks(placed, "coarse", "fine", workspace, "apart").drop("main").join(sets.withColumnRenamed("doc_id", "node"), "node")
-    across = blocks.groupBy("coarse", "i", "j").applyInArrow(_links_across(similarity), "a long, b long")
+    blocks = _blocks(placed, "coarse", "fine", workspace, "apart").drop("main").join(texts.withColumnRenamed("doc_id", "node"), "node")
+    across = blocks.groupBy("coarse", "i", "j").applyInArrow(_links_across(similarity, shingle_words), "a long, b long")
 
     found = connected_components(copies.union(links).union(across), workspace, "all")
     result = marks.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     result = workspace.save(result.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")), "result")
-    workspace.remove("marks", "firsts", "centres", "pairs", "sets", "compared", "coarse", "mixed", "seats", "placed", "apart")
+    workspace.remove("marks", "firsts", "centres", "texts", "compared", "coarse", "mixed", "seats", "placed", "apart")
     return result
 
 
