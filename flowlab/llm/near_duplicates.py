@@ -15,6 +15,7 @@ neighbourhood are compared with all of it, in blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from flowlab.llm.components import connected_components
 from flowlab.llm.words import mix, text_bytes, text_slices, word_hashes
 from flowlab.llm.workspace import Workspace
+from flowlab.session import sql_conf
 from flowlab.sources.tables import read_table
 
 BANDS, ROWS = 40, 5  # at a similarity of 0.8, a pair shares no bucket once in ten million times
@@ -32,6 +34,10 @@ NEIGHBOURS = 50  # percent of similarity to a bucket's centre that puts a docume
 MARGIN = 20  # percent by which signatures may agree less than linked sets do; at 0.8, one pair in a billion goes below
 SHARE = 20_000  # members of mixed buckets whose signatures are compared in one task
 
+# Spark drops most documents without a candidate before it shuffles texts, by a Bloom filter of 1 MB.
+# With many millions of candidates the filter lets most documents pass; results stay the same.
+BLOOM_FILTER = {"applicationSideScanSizeThreshold": "0", "creationSideThreshold": "1PB"}
+
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct hashes of runs of ``size`` words; a shorter text is one run, no words give none."""
@@ -209,14 +215,19 @@ def near_duplicates(docs: DataFrame, workspace: Workspace, shingle_words: int =
     members = firsts.select("node", F.explode("buckets").alias("bucket"))
     lead = F.min(F.struct(F.xxhash64("node"), "node"))["node"]
     centres = workspace.save(members.groupBy("bucket").agg(lead.alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "centres")
-    pairs = members.join(centres, "bucket").where("node <> centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
-    pairs = workspace.save(pairs.distinct(), "pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = workspace.save(docs.select(F.col("doc_id").cast("long"), "text").join(involved, "doc_id", "left_semi"), "texts")
+    seats = workspace.save(members.join(centres, "bucket").where("node <> centre"), "seats")
+    workspace.remove("centres")
+    pairs = workspace.save(seats.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct(), "pairs")
+    involved = workspace.save(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("pairs")), "involved")
+    with ExitStack() as settings:
+        for key, value in BLOOM_FILTER.items():
+            settings.enter_context(sql_conf(workspace.spark, f"spark.sql.optimizer.runtime.bloomFilter.{key}", value))
+        # Spark builds the filter only behind a condition; this one holds for every row.
+        texts = workspace.save(docs.select(F.col("doc_id").cast("long"), "text").join(involved.where("pairs > 0"), "doc_id", "left_semi"), "texts")
     side = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
     compared = workspace.save(_with_similarity(pairs.join(side("a"), "a").join(side("b"), "b"), shingle_words), "compared") \
         .where("common > 0")
-    workspace.remove("pairs")
+    workspace.remove("pairs", "involved")
     links = compared.where(F.col("common") * 100 >= F.col("total") * similarity).select("a", "b")
     near = compared.where(F.col("common") * 100 >= F.col("total") * NEIGHBOURS).select("a", "b")
 
@@ -224,8 +235,8 @@ def near_duplicates(docs: DataFrame, workspace: Workspace, shingle_words: int =
     fine = connected_components(links, workspace, "fine").withColumnRenamed("component", "fine")
     coarse = workspace.save(texts.select(F.col("doc_id").alias("node")).distinct().join(coarse, "node", "left")
                             .withColumn("coarse", F.coalesce("coarse", "node")), "coarse")
-    seats = members.join(centres, "bucket").where("node <> centre").select("node", "bucket").join(coarse, "node")
-    mixed = workspace.save(_blocks(seats, "bucket", "coarse", workspace, "mixed"), "seats")
+    seated = seats.select("node", "bucket").join(coarse, "node")
+    mixed = workspace.save(_blocks(seated, "bucket", "coarse", workspace, "mixed"), "blocks")
     shares = F.pmod(F.xxhash64("bucket"), F.lit(1 + mixed.count() // SHARE)).alias("share")
     likely = mixed.join(firsts.select("node", "sketch"), "node").groupBy(shares, "i", "j").applyInArrow(
         _likely_across(similarity - MARGIN), "a long, b long")
@@ -239,7 +250,7 @@ def near_duplicates(docs: DataFrame, workspace: Workspace, shingle_words: int =
     found = connected_components(copies.union(links).union(across), workspace, "all")
     result = marks.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     result = workspace.save(result.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")), "result")
-    workspace.remove("marks", "firsts", "centres", "texts", "compared", "coarse", "mixed", "seats", "placed", "apart")
+    workspace.remove("marks", "firsts", "seats", "texts", "compared", "coarse", "mixed", "blocks", "placed", "apart")
     return result
 
 
