@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from flowlab.llm.ordering import running_totals
 from flowlab.llm.workspace import Workspace
@@ -52,27 +53,34 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def text_order(c: Column) -> Column:
-    """A number that orders texts as their first six bytes do; null counts as empty."""
-    head = F.substring(F.coalesce(c.cast("string"), F.lit("")).cast("binary"), 1, 6)
-    return F.conv(F.rpad(F.hex(head), 12, "0"), 16, 10).cast("double")
+def text_cell(df: DataFrame, name: str, cells: int, workspace: Workspace) -> Column:
+    """Cell (from 0, fewer than ``cells``) of text column ``name``, whose whole values are cut into
+    runs of about equal row counts. Only the first value of each cell reaches the driver."""
+    values = df.groupBy(name).agg(F.count(F.lit(1)).alias("_n"))
+    placed = running_totals(values, [F.col(name)], "_n", workspace, name=f"values{name}")
+    middle = (F.col("total_before") + F.col("_n") / 2) / df.count()
+    firsts = placed.groupBy(F.floor(middle * cells)).agg(F.min(name).alias("first")).collect()
+    return sum(((F.col(name) >= first).cast("int") for first in sorted(r["first"] for r in firsts)[1:]), F.lit(0))
 
 
 def hilbert_shards(df: DataFrame, dimensions: Mapping[str, Column], size: Column, shards: int, key: str,
                    workspace: Workspace, bits: int = 4) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1, of near equal total ``size``) and ``slot`` (gapless from 0).
 
-    ``dimensions`` are numeric expressions. Nulls fall into the lowest cell; rows of one cell
+    ``dimensions`` are numbers or texts. Nulls count as 0 or empty; rows of one cell
     are ordered by a hash of ``key``, so a large cell spreads over tasks and shards. Every row
     is placed, also repeated ones. An empty table gives no rows.
     """
     names = [f"_d{i}" for i in range(len(dimensions))]
-    valued = df.withColumns({n: F.coalesce(c.cast("double"), F.lit(0.0)) for n, c in zip(names, dimensions.values())})
-    valued = valued.withColumn("_size", size.cast("long"))
+    valued = df.withColumns(dict(zip(names, dimensions.values()))).withColumn("_size", size.cast("long"))
+    texts = [n for n in names if isinstance(valued.schema[n].dataType, StringType)]
+    valued = valued.withColumns({n: F.coalesce(n, F.lit("")) if n in texts else F.coalesce(F.col(n).cast("double"), F.lit(0.0))
+                                 for n in names})
+    valued = valued.withColumns({n: text_cell(valued, n, 1 << bits, workspace) for n in texts})
     steps = [i / (1 << bits) for i in range(1, 1 << bits)]
     first = valued.agg(F.sum("_size").alias("total"),
-                       *[F.percentile_approx(n, steps, 10_000).alias(n) for n in names]).first()
-    cuts = [sorted(set(first[n] or [])) for n in names]
+                       *[F.percentile_approx(n, steps, 10_000).alias(n) for n in names if n not in texts]).first()
+    cuts = [range(1, 1 << bits) if n in texts else sorted(set(first[n] or [])) for n in names]
 
     @F.pandas_udf("long")
     def curve(*columns: pd.Series) -> pd.Series:
@@ -97,7 +105,7 @@ def document_size() -> Column:
 
 def document_dimensions() -> dict[str, Column]:
     """The metadata that readers of a corpus filter on: language, source and length."""
-    return {"lang": text_order(F.col("lang")), "source": text_order(F.col("source")), "size": document_size()}
+    return {"lang": F.col("lang").cast("string"), "source": F.col("source").cast("string"), "size": document_size()}
 
 
 def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:

@@ -27,6 +27,12 @@ def test_shards_are_even_and_gapless(docs, workspace):
         assert sorted(r.slot for r in rows if r.shard == s) == list(range(sum(r.shard == s for r in rows)))
 
 
+def test_long_names_with_a_common_start_are_told_apart(docs, workspace):
+    table = docs(["same text"] * 400, sources=("common_crawl_2023", "common_crawl_2024")).drop("shard")
+    rows = hilbert_shards(table, document_dimensions(), document_size(), 2, "doc_id", workspace).collect()
+    assert len({(r.shard, r.source) for r in rows}) == 2
+
+
 def test_odd_rows(odd_docs, docs, workspace):
     rows = hilbert_shards(odd_docs, document_dimensions(), document_size(), 4, "doc_id", workspace).collect()
     assert len(rows) == odd_docs.count() and all(0 <= r.shard < 4 for r in rows)
