@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from flowlab.llm import repeats
@@ -50,6 +51,16 @@ def test_kept_bytes_match_search(spark, docs, workspace, monkeypatch, most, shar
         assert sum(r.end - r.begin for r in got[i].removed) == got[i].n_removed
 
 
+def test_blocks_do_not_change_anchors(monkeypatch):
+    data = np.random.default_rng(4).integers(97, 123, 5000).astype(np.uint8)
+    wanted = np.arange(len(data)) <= len(data) - 100
+    anchors = repeats.Anchors(40, 100)
+    at, grams = anchors.find(data, wanted)
+    monkeypatch.setattr(repeats, "BLOCK", 300)
+    in_blocks = anchors.find(data, wanted)
+    assert in_blocks[0].tolist() == at.tolist() and in_blocks[1].tolist() == grams.tolist()
+
+
 def test_odd_rows(spark, odd_docs, workspace):
     rows = repeats.remove_repeats(odd_docs, workspace).collect()
     assert len(rows) == odd_docs.count()
