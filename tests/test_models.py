@@ -113,6 +113,22 @@ def test_deep_tree_matches_brute_force(spark, monkeypatch, least_rows):
     check(0, np.ones(400, bool), 0)
 
 
+def test_split_nodes_and_grown_subtrees_agree(spark, monkeypatch):
+    rng = np.random.default_rng(12)
+    x = rng.integers(0, 30, size=(900, 4)).astype(float)
+    y = np.digitize(x[:, 0] + x[:, 1] * (x[:, 2] > 11), [12, 25, 40])
+    df = spark.createDataFrame([(i, *map(float, r), int(t)) for i, (r, t) in enumerate(zip(x, y))], "row_id long, a double, b double, c double, d double, y int").persist()
+    params, tracker, models, jobs = BoostParams(rounds=3, max_depth=6, subsample=0.9, colsample=0.75), spark.sparkContext.statusTracker(), [], []
+    for node_rows in (50_000, 100):
+        monkeypatch.setattr(boosting, "NODE_ROWS", node_rows)
+        before = len(tracker.getJobIdsForGroup(None))
+        models.append(train_boosted(df, ["a", "b", "c", "d"], "y", 4, params))
+        jobs.append(len(tracker.getJobIdsForGroup(None)) - before)
+    assert models[0].feat == models[1].feat and models[0].thr == models[1].thr
+    assert np.allclose(models[0].val, models[1].val) and np.allclose(models[0].gain_by_feature, models[1].gain_by_feature)
+    assert jobs[0] <= 12  # where nodes fit into tasks, a round takes one job, not one per level
+
+
 @pytest.mark.parametrize("n_classes", [2, 4])
 def test_boosting_loss_falls_and_reloads(spark, tmp_path, n_classes):
     rng = np.random.default_rng(3)
