@@ -135,20 +135,16 @@ def candidates(docs: DataFrame) -> DataFrame:
     return rows.withColumn("settled", settled).withColumns({n: F.coalesce(c.cast("double"), F.lit(0.0)) for n, c in number.items()})
 
 
-def fit_candidates(spans: DataFrame, sample: int = 20_000, precision: float = 0.98) -> tuple[GBTClassificationModel | None, dict[int, float]]:
-    """Trees learned from about ``sample`` settled spans, and the least score per kind at which
-    ``precision`` of the settled spans of other documents are right. Kinds without such a score,
+def fit_candidates(spans: DataFrame, precision: float = 0.98) -> tuple[GBTClassificationModel | None, dict[int, float]]:
+    """Trees learned from the settled spans of three quarters of the documents, and the least score per kind
+    at which ``precision`` of the settled spans of all other documents are right. Kinds without such a score,
     or a table whose spans are all of one nature, add nothing."""
-    settled = spans.where("settled is not null")
-    total = settled.count()
-    if total > sample:
-        settled = settled.where(F.pmod(F.xxhash64("doc_id", "start"), F.lit(total)) < sample)
-    settled = settled.withColumn("apart", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)
+    settled = spans.where("settled is not null").withColumn("apart", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)
     train = settled.where("not apart")
     if train.select("settled").distinct().count() < 2:
         return None, {}
     assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    model = GBTClassifier(featuresCol="features", labelCol="settled", maxIter=10, maxDepth=3, seed=5).fit(assemble.transform(train).coalesce(4))
+    model = GBTClassifier(featuresCol="features", labelCol="settled", maxIter=10, maxDepth=3, seed=5).fit(assemble.transform(train))
     tested = _scored(settled.where("apart"), model).groupBy("kind_no", F.floor(F.col("score") * 100).alias("level"))
     levels = tested.agg(F.sum("settled").alias("right"), F.count(F.lit(1)).alias("all")).collect()  # at most 101 levels per kind
     least = {}

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from flowlab.llm.personal_data import KINDS, find_personal_data
+from pyspark.sql import functions as F
+
+from flowlab.llm.personal_data import FEATURES, KINDS, find_personal_data, fit_candidates
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -42,5 +44,16 @@ def test_model_adds_a_card_that_the_greedy_pattern_lost(docs, workspace):
     assert row.base == [] and [tuple(s) for s in row.spans] == [(9, 2, 25)]
 
 
+def test_every_settled_span_counts(spark):
+    """Made-up spans: 60,000 mail addresses, and one span of each other kind among the documents that set thresholds."""
+    apart = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    rare = [r.doc_id for r in spark.range(60_000, 60_100).select(F.col("id").alias("doc_id")).where(apart).limit(3).collect()]
+    kind = F.coalesce(*[F.when(F.col("doc_id") == i, n) for n, i in enumerate(rare, 1)], F.lit(0))
+    ids = spark.range(60_000).union(spark.createDataFrame([(i,) for i in rare], "id long")).select(F.col("id").alias("doc_id"), F.lit(0).alias("start"))
+    right = (F.col("doc_id") % 2 == 0) | (kind > 0)
+    spans = ids.select("*", right.cast("double").alias("settled"), *[(right.cast("double") if c == "length" else F.lit(0.0)).alias(c) for c in FEATURES if c != "kind_no"], kind.alias("kind_no"))
+    assert set(fit_candidates(spans)[1]) == {0, 1, 2, 3}
+
+
 def test_empty_table(docs, workspace):
     assert find_personal_data(docs([]), workspace).count() == 0
