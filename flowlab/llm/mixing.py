@@ -83,26 +83,39 @@ def plan_mix(rows: DataFrame, workspace: Workspace, seed: int = 17, ramp: float
             .drop("_words", "_slope", "rows_before", "total_before", "source_no", "weight"))
 
 
+def _row() -> Column:
+    """What equal rows, which share a plan, have in common."""
+    return F.xxhash64("doc_id", "source", "text")
+
+
+def _plan_documents(docs: DataFrame, workspace: Workspace, key: Column, **settings) -> DataFrame:
+    slim = docs.select(_row().alias("row"), key.alias("key"), "source", word_count(F.col("text")).alias("size"))
+    return plan_mix(slim.groupBy("row", "key", "source", "size").agg(F.count(F.lit(1)).alias("copies")), workspace, **settings)
+
+
+def _in_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as often as they are read, sorted by the position of each reading."""
+    plan = plan.where("readings > 0").select(F.col("row").alias("_row"), "positions")
+    mixed = docs.withColumn("_row", _row()).join(plan, "_row").drop("_row")
+    mixed = mixed.withColumn("_position", F.explode("positions")).drop("positions")
+    return mixed.repartitionByRange("_position", F.xxhash64("doc_id")).sortWithinPartitions("_position").drop("_position")
+
+
 def mix_documents(docs: DataFrame, workspace: Workspace, **settings) -> DataFrame:
     """The documents in training order, each row repeated as often as the mix reads it.
 
     Returns the columns of ``docs``. Rows with equal id, source and text share one plan; null
     ids, sources and texts take part like any other value.
     """
-    key = F.xxhash64("doc_id", "source", "text")
-    slim = docs.select(key.alias("key"), "source", word_count(F.col("text")).alias("size"))
-    slim = slim.groupBy("key", "source", "size").agg(F.count(F.lit(1)).alias("copies"))
-    plan = plan_mix(slim, workspace, **settings).where("readings > 0").select(F.col("key").alias("_key"), "positions")
-    mixed = docs.withColumn("_key", key).join(plan, "_key").drop("_key")
-    mixed = mixed.withColumn("_position", F.explode("positions")).drop("positions")
-    return mixed.repartitionByRange("_position", F.xxhash64("doc_id")).sortWithinPartitions("_position").drop("_position")
+    return _in_order(docs, _plan_documents(docs, workspace, _row(), **settings))
 
 
 def mix_to_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words that the mix takes from every document, with its source's size and target."""
-    docs = read_table(spark, tables_dir, "documents")
-    rows = docs.select("doc_id", F.xxhash64("doc_id").alias("key"), "source", word_count(F.col("text")).alias("size"),
-                       F.lit(1).alias("copies"))
-    plan = plan_mix(rows, Workspace(spark, "mix"))
-    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("readings")).alias("taken"),
-                       "readings", "positions")
+    """Write the documents in training order; return the words found there of every document, with its source's size and target."""
+    docs, workspace = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"), Workspace(spark, "mix")
+    plan = workspace.save(_plan_documents(docs, workspace, F.xxhash64("doc_id")), "plan")
+    mixed = workspace.save(_in_order(docs, plan), "mixed")
+    found = mixed.groupBy(_row().alias("row")).agg(F.sum(word_count(F.col("text"))).alias("words"))
+    rows = docs.select("doc_id", _row().alias("row")).join(plan, "row").join(found, "row", "left")
+    taken = F.coalesce(F.expr("words div copies"), F.lit(0)).cast("long")
+    return rows.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "readings", "positions")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from flowlab.llm.mixing import mix_documents, plan_mix, source_targets, word_count
+from flowlab.llm import mixing
+from flowlab.llm.mixing import mix_documents, mix_to_targets, plan_mix, source_targets, word_count
 from pyspark.sql import functions as F
 
 
@@ -44,6 +45,17 @@ def test_readings_meet_targets(docs, workspace):
     assert len(taken) == 4 and all(abs(n - target) <= 60 for (_, target), n in taken.items())
 
 
+def test_taken_words_are_those_of_the_written_mix(spark, docs, odd_docs, tmp_path, monkeypatch):
+    saved, save = {}, mixing.Workspace.save
+    monkeypatch.setattr(mixing.Workspace, "save", lambda self, df, name, *a: saved.setdefault(name, save(self, df, name, *a)))
+    odd_docs.union(docs(["w " * (i % 50) for i in range(400)], sources=("a", "b", "c"))).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = mix_to_targets(spark, str(tmp_path)).collect()
+    written = saved["mixed"].select("doc_id", "source", word_count(F.col("text")).alias("size")).collect()
+    assert len(rows) == odd_docs.count() + 400
+    assert sum(r.taken for r in rows) == sum(r.size for r in written)
+    assert all(r.taken == r.size * r.readings and len(r.positions) == r.readings for r in rows)
+
+
 def test_odd_rows(odd_docs, docs, workspace):
     mixed = mix_documents(odd_docs, workspace)
     assert mixed.columns == odd_docs.columns and mixed.count() > 0
