@@ -15,6 +15,7 @@ that its own texts can take.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -49,19 +50,21 @@ def unpack(data: bytes) -> np.ndarray:
 
 
 class Ngrams:
-    """The n-grams that end at each position of a chunk's sequence ``END words END`` per text."""
+    """The n-grams, of ``least`` to ``order`` words, that end at each position of a chunk's sequence ``END words END`` per text."""
 
-    def __init__(self, vocabulary: np.ndarray, codes: np.ndarray, lengths: np.ndarray, order: int):
+    def __init__(self, vocabulary: np.ndarray, codes: np.ndarray, lengths: np.ndarray, order: int, least: int = 1):
         ends = np.cumsum(lengths)
-        self.place = np.arange(len(codes)) - np.repeat(ends - lengths, lengths)
+        self.place = (np.arange(len(codes)) - np.repeat(ends - lengths, lengths)).astype(np.int32)
         self.codes, words = codes, vocabulary[codes]
         key, self.keys, self.index = words, [], []
         for n in range(1, order + 1):
             if n > 1:
                 key = np.r_[np.uint64(0), mix(key[:-1] * np.uint64(3) + words[1:])]
+            if n < least:
+                continue
             there = self.place >= max(1, n - 1)
             distinct, inverse = np.unique(key[there], return_inverse=True)
-            index = np.full(len(codes), -1)
+            index = np.full(len(codes), -1, np.int32)
             index[there] = inverse
             self.keys.append(distinct)
             self.index.append(index)
@@ -110,10 +113,10 @@ def _chunks(docs: DataFrame) -> DataFrame:
         run, "chunk long, words long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, vocabulary binary, codes binary")
 
 
-def _opened(row: dict, order: int) -> tuple[Ngrams, np.ndarray]:
+def _opened(row: dict, order: int, least: int = 1) -> tuple[Ngrams, np.ndarray]:
     lengths = np.array(row["lengths"], np.int64)
     vocabulary = np.cumsum(unpack(row["vocabulary"]), dtype=np.uint64)
-    return Ngrams(vocabulary, unpack(row["codes"]).astype(np.int64), lengths, order), lengths
+    return Ngrams(vocabulary, unpack(row["codes"]).astype(np.int32), lengths, order, least), lengths
 
 
 def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
@@ -130,18 +133,17 @@ def _by_range(n: int, keys: np.ndarray, counts: np.ndarray, chunk: int, ranges:
             for x, y in zip(cuts[:-1], cuts[1:])]
 
 
-def _send(order: int, ranges: int):
-    """Each chunk's distinct n-grams and their training counts, one row per range of keys."""
+def _send(n: int, ranges: int):
+    """Each chunk's distinct n-grams of ``n`` words and their training counts, one row per range of keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for row in b.to_pylist():
-                grams, lengths = _opened(row, order)
+                grams, lengths = _opened(row, n, n)
                 train = np.repeat(~np.array(row["held_out"], bool), lengths)
-                rows = []
-                for n, (keys, index) in enumerate(zip(grams.keys, grams.index), 1):
-                    rows += _by_range(n, keys, np.bincount(index[train & (index >= 0)], minlength=len(keys)), row["chunk"], ranges)
-                yield pa.RecordBatch.from_pylist(rows, _SENT)
+                keys, index = grams.keys[0], grams.index[0]
+                counts = np.bincount(index[train & (index >= 0)], minlength=len(keys))
+                yield pa.RecordBatch.from_pylist(_by_range(n, keys, counts, row["chunk"], ranges), _SENT)
 
     return run
 
@@ -210,17 +212,17 @@ class BackoffAutomaton:
         for n in range(2, order + 1):
             at, total = example[n - 1], totals[n - 1]
             before = grams.history(n)
-            history, spread = totals[n - 2][before], followers[n - 2][before]
+            spread = followers[n - 2][before]
             shorter = grams.index[n - 2][at]
-            chance = (total + spread * chance[shorter]) / np.maximum(history + spread, 1)
+            chance = (total + spread * chance[shorter]) / np.maximum(totals[n - 2][before] + spread, 1)
             seen = total > 0
-            source = state_of[n - 2][before]
             target = state_of[n - 1] if n < order else state_of[n - 2][shorter]
-            arcs.append(source[seen] * self.words + grams.codes[at][seen])
+            arcs.append(state_of[n - 2][before[seen]] * self.words + grams.codes[at[seen]])
             values.append(np.log10(chance[seen]))
-            targets.append(target[seen])
+            targets.append(target[seen].astype(np.int32))
             if n < order:
                 self.fail[state_of[n - 1][seen]] = state_of[n - 2][shorter][seen]
+            del at, total, before, spread, shorter, seen, target  # as long as the chunk each
         for states, total, distinct in zip(state_of, totals, followers):
             seen = total > 0
             spread = np.maximum(distinct[seen], 1)  # nothing follows the end of a text
@@ -229,7 +231,7 @@ class BackoffAutomaton:
         by = np.argsort(arcs)
         self.arcs = np.r_[arcs[by], np.iinfo(np.int64).max]
         self.value = np.r_[np.concatenate(values)[by] if values else [], 0.0]
-        self.target = np.r_[np.concatenate(targets)[by] if targets else np.zeros(0, np.int64), 0]
+        self.target = np.r_[np.concatenate(targets)[by] if targets else np.zeros(0, np.int32), np.int32(0)]
 
     def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one word in every lane: the new states and the log10 probabilities."""
@@ -273,19 +275,24 @@ class BackoffAutomaton:
         return np.bincount(owner, total, len(lengths))
 
 
+def _base(grams: Ngrams, lengths: np.ndarray, counts: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """log10 probability of each text from its words' own counts, and how many of its tokens training holds."""
+    scored = grams.place > 0
+    owner = within(np.r_[0, np.cumsum(lengths)])[scored]
+    seen = counts[grams.index[0][scored]]
+    return np.bincount(owner, np.log10((seen + 1) / total), len(lengths)), np.bincount(owner, seen > 0, len(lengths)).astype(np.int64)
+
+
 def _score(order: int, tokens: int, vocabulary: int):
     def run(chunks: pa.Table, totals: pa.Table) -> pa.Table:
         row = chunks.to_pylist()[0]
         grams, lengths = _opened(row, order)
         received = _received(totals, "totals", 2 * order - 1)
         counts, followers = received[:order], received[order:]
-        scored = grams.place > 0
-        owner = within(np.r_[0, np.cumsum(lengths)])[scored]
-        seen = counts[0][grams.index[0][scored]]
-        base = np.bincount(owner, np.log10((seen + 1) / (tokens + vocabulary + 1)), len(lengths))
+        base, known = _base(grams, lengths, counts[0], tokens + vocabulary + 1)
         score = BackoffAutomaton(grams, counts, followers, tokens, vocabulary).score(grams.codes, lengths, order)
         return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": pa.array(row["held_out"], pa.bool_()), "n_tokens": lengths - 1,
-                         "n_known": np.bincount(owner, seen > 0, len(lengths)).astype(np.int64),
+                         "n_known": known,
                          "train_tokens": np.full(len(lengths), tokens), "base_score": base, "score": score})
 
     return run
@@ -303,16 +310,20 @@ def score_texts(docs: DataFrame, held_out: Column, workspace: Workspace, order:
     chunks = workspace.save(_chunks(docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))), "chunks")
     words = chunks.agg(F.sum("words")).first()[0] or 0
     ranges = max(1, -(-words // RANGE_WORDS))
-    sent = chunks.mapInArrow(_send(order, ranges), "n int, range long, chunk long, keys binary, counts binary")
+    sent_schema = "n int, range long, chunk long, keys binary, counts binary"
     schema = "n int, range long, chunk long, totals binary, first binary, known long, sum long"
-    totals = workspace.save(sent.groupBy("n", "range").applyInArrow(_total, schema), "totals")
-    sums = totals.where("n = 1").groupBy("range").agg(F.first("known").alias("known"), F.first("sum").alias("sum"))
+    # One length at a time, so that the keys of only one are on disk at once.
+    by_length = [workspace.save(chunks.mapInArrow(_send(n, ranges), sent_schema).groupBy("n", "range").applyInArrow(_total, schema), "totals")
+                 for n in range(1, order + 1)]
+    totals = reduce(DataFrame.union, by_length)
+    sums = by_length[0].groupBy("range").agg(F.first("known").alias("known"), F.first("sum").alias("sum"))
     vocabulary, tokens = (x or 0 for x in sums.agg(F.sum("known"), F.sum("sum")).first())
-    sent = chunks.groupBy("chunk").cogroup(totals.where("n > 1").groupBy("chunk")).applyInArrow(
-        _send_followers(order, ranges), "n int, range long, chunk long, keys binary, counts binary")
-    followers = sent.groupBy("n", "range").applyInArrow(_total, schema)
+    columns = ["n", "range", "chunk", "totals"]
+    firsts = totals.where("n > 1").select("n", "range", "chunk", "first")
+    sent = chunks.groupBy("chunk").cogroup(firsts.groupBy("chunk")).applyInArrow(_send_followers(order, ranges), sent_schema)
     # Follower counts travel as further levels after those of the n-grams.
-    received = totals.union(followers.withColumn("n", F.col("n") + order)).select("n", "range", "chunk", "totals")
+    followers = sent.groupBy("n", "range").applyInArrow(_total, schema).withColumn("n", F.col("n") + order)
+    received = totals.select(columns).union(workspace.save(followers.select(columns), "followers"))
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return chunks.groupBy("chunk").cogroup(received.groupBy("chunk")).applyInArrow(_score(order, tokens, vocabulary), schema)
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from flowlab.llm.language_model import score_texts
+from flowlab.llm.language_model import _chunks, _score, _send, _send_followers, _total, score_texts
 
 
 def _sequence(text):
@@ -57,3 +60,18 @@ def test_frequent_histories_count_more(docs, workspace):
 
 def test_empty_table(docs, workspace):
     assert score_texts(docs([]), F.lit(False), workspace).count() == 0
+
+
+def test_a_chunk_takes_little_memory(docs):
+    """Several chunks are scored at once on a machine, so the arrays of each must stay small: 150 bytes a word in all."""
+    words = 200_000
+    text = " ".join(f"w{i}" for i in np.random.default_rng(1).zipf(1.3, words) % 50_000)
+    chunk = _chunks(docs([text]).withColumn("held_out", F.lit(False))).toArrow()
+    totals = [_total(pa.Table.from_batches(_send(n, 1)(iter(chunk.to_batches())))) for n in (1, 2, 3)]
+    sent = _send_followers(3, 1)(chunk, pa.concat_tables(totals[1:]))
+    followers = [_total(sent.slice(i, 1)).set_column(0, "n", pa.array([i + 4], pa.int32())) for i in (0, 1)]
+    tracemalloc.start()
+    _score(3, words, 50_000)(chunk, pa.concat_tables(totals + followers))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150 * words
